@@ -36,3 +36,19 @@ def similarity(a: Column, b: Column) -> Column:
     """Indel ratio in [0, 100] of two tokens; 0 when both are empty."""
     total = F.length(a) + F.length(b)
     return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs_length(a, b) / total)
+
+
+def similarity_bound(a: Column, label: str) -> Column:
+    """Upper bound of :func:`similarity` against an all-letter label: only letters of
+    ``a`` can be in a common subsequence, and at most ``len(label)`` of them."""
+    letters = F.length(F.regexp_replace(a, "[^a-z]", ""))
+    total = F.length(a) + F.lit(len(label))
+    return F.when(total == 0, F.lit(0.0)).otherwise(
+        F.lit(200.0) * F.least(letters, F.lit(len(label))) / total
+    )
+
+
+def similarity_above(a: Column, label: str, threshold: float) -> Column:
+    """Exact similarity where it can reach ``threshold``; elsewhere a cheaper bound below it."""
+    bound = similarity_bound(a, label)
+    return F.when(bound >= threshold, similarity(a, F.lit(label))).otherwise(bound)

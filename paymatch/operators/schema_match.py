@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymatch.functions.fuzzy import similarity
+from paymatch.functions.fuzzy import similarity, similarity_above
 from paymatch.functions.normalize import normalize_token
 
 FIELDS = ("reference", "date", "amount", "status", "merchant", "mobile")
@@ -53,9 +53,17 @@ def rule_field(token: Column) -> Column:
     return expr
 
 
-def score_tokens(tokens: DataFrame) -> DataFrame:
-    """Per distinct ``token``: rule field, per-label scores, best fuzzy field and score."""
-    scores = {f"score_{f}": similarity(F.col("token"), F.lit(label)) for f, label in FIELD_LABELS}
+def score_tokens(tokens: DataFrame, exact: bool = True) -> DataFrame:
+    """Per distinct ``token``: rule field, per-label scores, best fuzzy field and score.
+
+    With ``exact=False`` scores that cannot reach the threshold are replaced by a
+    cheap upper bound; the fuzzy field is unchanged, only ``best_score`` below the
+    threshold is approximate. Use it when scoring many data cells.
+    """
+    if exact:
+        scores = {f"score_{f}": similarity(F.col("token"), F.lit(label)) for f, label in FIELD_LABELS}
+    else:
+        scores = {f"score_{f}": similarity_above(F.col("token"), label, FUZZY_THRESHOLD) for f, label in FIELD_LABELS}
     scored = tokens.select("token").distinct().withColumns(scores)
     best = F.greatest(*[F.col(f"score_{f}") for f, _ in FIELD_LABELS])
     # Earlier label wins ties: pick the first field reaching the best score.
@@ -76,10 +84,10 @@ def tokens_of(headers: DataFrame) -> DataFrame:
     return headers.select("header").distinct().withColumn("token", normalize_token(F.col("header")))
 
 
-def header_fields(headers: DataFrame) -> DataFrame:
+def header_fields(headers: DataFrame, exact: bool = True) -> DataFrame:
     """Per distinct header text: token, rule field, fuzzy field, best score and label scores."""
     toks = tokens_of(headers)
-    return toks.join(score_tokens(toks), "token")
+    return toks.join(score_tokens(toks, exact), "token")
 
 
 def _label_score(field: Column) -> Column:
@@ -128,7 +136,7 @@ def mapped_field_count(cells: DataFrame, group: list[str]) -> DataFrame:
     it and some rule-less cell's fuzzy field is it; so the count is the number of
     distinct ``coalesce(rule_field, fuzzy_field)`` values.
     """
-    scored = cells.join(header_fields(cells), "header")
+    scored = cells.join(header_fields(cells, exact=False), "header")
     field = F.coalesce(F.col("rule_field"), F.col("fuzzy_field"))
     return scored.groupBy(*group).agg(F.count_distinct(field).cast("int").alias("score"))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.functions.normalize import normalize_token
-from paymatch.operators import schema_match
+from paymatch.operators import clean, quality, schema_match
+from paymatch.plans.run import Reconciliation
 from paymatch.sources.landing import LandingScan
 from paymatch.sources.routing import LEDGER, UNKNOWN, PartnerList
 from paymatch.sources.tables import Inputs, write_and_reload
@@ -174,3 +175,11 @@ def canonical_projection(spark: SparkSession, folder: str) -> DataFrame:
             )
         ).alias("_raw"),
     ).select("file_name", "row_no", *names.values(), F.transform("_raw", lambda e: e["kv"]).alias("raw"))
+
+
+def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality alerts of a run over the landing folder and the raw tables."""
+    s = scan(spark, folder)
+    run = Reconciliation(spark, folder)
+    summary = clean.cleaning_summary(run.cleaned.all_rows())
+    return quality.quality_alerts(s.manifest, diagnostics(s), summary, run.ledger, run.inputs.partners())

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from paymatch.operators import clean, match, reports, results
 from paymatch.plans.run import Reconciliation
 from paymatch.sources.routing import LEDGER
-from paymatch.sources.tables import write_and_reload
+from paymatch.session import new_table_path
+from paymatch.sources.export import read_csv, write_csv
+from paymatch.sources.tables import read_parquet, write_and_reload
 
 
 # ------------------------------------------------------------------ cleaning
@@ -329,3 +331,37 @@ def composite_key_match(spark: SparkSession, folder: str) -> DataFrame:
     ahan = run.statements.where(F.col("source") == "AHAN")
     return match.composite_key_match(residual, ahan)
 
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ledger written as CSV (header, byte-order mark) and read back as text."""
+    ledger = Reconciliation(spark, folder).ledger.select(*clean.LEDGER_COLUMNS)
+    path = new_table_path(spark, "clean_ledger_csv")
+    write_csv(ledger, path)
+    return read_csv(spark, path)
+
+
+def summary_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciled rows and per-source merchant totals written as folders partitioned by
+    dataset and source; returns rows and money written per partition."""
+    outcomes = Reconciliation(spark, folder).outcomes
+    reconciled = results.union_reconciled(outcomes)
+    totals = reports.merchant_summary_by_source(reconciled, outcomes)
+    rec_path = new_table_path(spark, "reconciled_rows")
+    tot_path = new_table_path(spark, "merchant_totals")
+    reconciled.withColumn("dataset", F.lit("reconciled")).write.partitionBy("dataset", "source").parquet(rec_path)
+    totals.write.partitionBy("dataset", "source").parquet(tot_path)
+    written_rec = read_parquet(spark, rec_path).select(
+        F.lit("reconciled_rows").alias("table"), "dataset", "source", F.col("amount"), F.lit(False).alias("is_total")
+    )
+    written_tot = read_parquet(spark, tot_path).select(
+        F.lit("merchant_totals").alias("table"), "dataset", "source", "amount", "is_total"
+    )
+    return (
+        written_rec.unionByName(written_tot)
+        .groupBy("table", "dataset", "source")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(~F.col("is_total"), F.col("amount"))), F.lit(0)).cast("decimal(38,4)").alias("amount"),
+        )
+    )

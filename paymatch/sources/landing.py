@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paymatch.operators.schema_match import mapped_field_count
 from paymatch.sources.routing import PartnerList
+from paymatch.sources.tables import write_and_reload
 
 BOM = "\ufeff"
 SAMPLE_CHARS = 2000  # characters of a text file sampled for its delimiter
@@ -78,10 +79,15 @@ def _dedupe_names(names: DataFrame, group: list[str]) -> DataFrame:
 class LandingScan:
     """Detection and parsing of every file in a landing folder; stages build lazily."""
 
-    def __init__(self, lines: DataFrame, workbook_rows: DataFrame, partners: PartnerList):
+    def __init__(self, lines: DataFrame, workbook_rows: DataFrame, partners: PartnerList, persist: bool = True):
         self.raw_lines = lines
         self.workbook_rows = workbook_rows
         self.partners = partners
+        self.persist = persist
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Per-file layout tables are small and feed many branches: write them once."""
+        return write_and_reload(df, name) if self.persist else df
 
     # ------------------------------------------------------------ text files
 
@@ -118,11 +124,12 @@ class LandingScan:
         choice = F.lit(DEFAULT_DELIMITER)
         for i, d in reversed(list(enumerate(DELIMITERS))):
             choice = F.when(F.col(f"_n{i}") == best, F.lit(d)).otherwise(choice)
-        return counts.select(
+        out = counts.select(
             "file_name",
             F.when(best > 0, choice).otherwise(F.lit(DEFAULT_DELIMITER)).alias("delimiter"),
             best.cast("int").alias("n_delim"),
         )
+        return self._keep(out, "delimiters")
 
     @cached_property
     def header_rows(self) -> DataFrame:
@@ -157,11 +164,12 @@ class LandingScan:
         chosen = per_file.select("file_name", line.cast("bigint").alias("line_no"))
         files = self.delimiters.select("file_name")
         chosen = files.join(chosen, "file_name", "left").withColumn("line_no", F.coalesce("line_no", F.lit(1)))
-        return chosen.join(scored.select("file_name", "line_no", "score"), ["file_name", "line_no"], "left").select(
+        out = chosen.join(scored.select("file_name", "line_no", "score"), ["file_name", "line_no"], "left").select(
             "file_name",
             (F.col("line_no") - 1).cast("int").alias("header_row"),
             F.coalesce(F.col("score"), F.lit(0)).cast("int").alias("score"),
         )
+        return self._keep(out, "header_rows")
 
     @cached_property
     def text_layouts(self) -> DataFrame:
@@ -174,7 +182,8 @@ class LandingScan:
             "file_name",
             F.posexplode(_split_by(F.col("text"), F.col("delimiter"), True)).alias("position", "cell"),
         ).select("file_name", "position", F.regexp_replace(_trim(F.col("cell")), BOM, "").alias("header"))
-        return cells
+        out = cells
+        return self._keep(out, "text_headers")
 
     @cached_property
     def text_catalogue(self) -> DataFrame:
@@ -187,7 +196,7 @@ class LandingScan:
         headers = named.groupBy("file_name").agg(
             F.sort_array(F.collect_list(F.struct("position", "header"))).alias("_h")
         )
-        return (
+        out = (
             self.delimiters.join(self.header_rows, "file_name")
             .join(headers, "file_name", "left")
             .select(
@@ -198,6 +207,7 @@ class LandingScan:
                 F.coalesce(F.size("_h"), F.lit(0)).alias("n_header"),
             )
         )
+        return self._keep(out, "text_layouts")
 
     @cached_property
     def data_lines(self) -> DataFrame:
@@ -250,11 +260,12 @@ class LandingScan:
         )
         taken = (F.col("_best.score") >= 2) | (F.col("_best._nonblank") >= 5)
         sheets = self.workbook_rows.select("file_name", "sheet_name").distinct()
-        return sheets.join(best, ["file_name", "sheet_name"], "left").select(
+        out = sheets.join(best, ["file_name", "sheet_name"], "left").select(
             "file_name",
             "sheet_name",
             F.when(taken, -F.col("_best._neg_row") - 1).otherwise(F.lit(0)).cast("int").alias("header_row"),
         )
+        return self._keep(out, "sheet_header_rows")
 
     @cached_property
     def first_sheets(self) -> DataFrame:
@@ -271,11 +282,12 @@ class LandingScan:
         header_cells = self.first_sheets.join(heads, ["file_name", "sheet_name"]).where(
             F.col("row_no") == F.col("header_row") + 1
         )
-        return heads.join(
+        out = heads.join(
             header_cells.select("file_name", "sheet_name", F.col("cells").alias("header_cells")),
             ["file_name", "sheet_name"],
             "left",
         )
+        return self._keep(out, "sheet_layouts")
 
     @cached_property
     def sheet_catalogue(self) -> DataFrame:
