@@ -29,10 +29,11 @@ class Reconciliation:
         tolerance: str = DEFAULT_TOLERANCE,
         tables: tuple[str, ...] = STATEMENT_TABLES,
         persist: bool = True,
+        inputs: Inputs | None = None,
     ):
         apply_recommended_conf(spark)
         self.spark = spark
-        self.inputs = Inputs(spark, folder)
+        self.inputs = inputs or Inputs(spark, folder)
         self.tolerance = tolerance
         self.tables = tables
         self.persist = persist

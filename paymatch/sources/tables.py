@@ -45,13 +45,30 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy handles on the raw tables of one folder."""
+    """Lazy handles on the raw tables of one folder.
+
+    ``loaded_before`` keeps only ledger and statement rows loaded before that time
+    (a cut-off run); ``row_paths`` reads a table's rows from the given Parquet
+    folders instead of the folder's own file (rows committed by earlier batches).
+    """
 
     spark: SparkSession
     folder: str
+    loaded_before: str | None = None
+    row_paths: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        paths = dict(self.row_paths).get(name)
+        if paths is not None:
+            template = read_table(self.spark, self.folder, name).limit(0)
+            df = template
+            for path in paths:
+                df = df.unionByName(read_parquet(self.spark, path))
+        else:
+            df = read_table(self.spark, self.folder, name)
+        if self.loaded_before is not None and name in (LEDGER_TABLE, *STATEMENT_TABLES):
+            df = df.where(F.col("loaded_at") < F.lit(self.loaded_before).cast("timestamp_ntz"))
+        return df
 
     def ledger(self) -> DataFrame:
         return self.table(LEDGER_TABLE)
