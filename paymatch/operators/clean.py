@@ -148,7 +148,6 @@ def statement_rows_unrepaired(staged: DataFrame, partners: PartnerList) -> DataF
         F.col("payer_mobile"),
         standardize_key(F.col("gateway_raw")).alias("gateway_ref"),
         standardize_key(F.col("receipt_raw")).alias("receipt"),
-        F.col("receipt_raw").isNotNull().alias("_has_receipt_col"),
         F.col("table_name"),
         F.col("file_name"),
         F.col("row_no"),
@@ -177,7 +176,12 @@ def statement_rows(
     inputs: Inputs, partners: PartnerList, lookup: DataFrame, tables: tuple[str, ...] = STATEMENT_TABLES
 ) -> DataFrame:
     """Typed, repaired statement rows before deduplication, with their dedup key."""
-    rows = statement_rows_unrepaired(staged_statements(inputs, tables), partners)
+    return statement_rows_from_staged(staged_statements(inputs, tables), partners, lookup)
+
+
+def statement_rows_from_staged(staged: DataFrame, partners: PartnerList, lookup: DataFrame) -> DataFrame:
+    """Typed, repaired rows with dedup key from any statement rows in the staging layout."""
+    rows = statement_rows_unrepaired(staged, partners)
     rows = backfill_from_gateway(rows, lookup)
     return rows.withColumn(
         "dedup_key",

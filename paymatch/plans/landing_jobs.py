@@ -183,3 +183,125 @@ def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     run = Reconciliation(spark, folder)
     summary = clean.cleaning_summary(run.cleaned.all_rows())
     return quality.quality_alerts(s.manifest, diagnostics(s), summary, run.ledger, run.inputs.partners())
+
+
+# ------------------------------------------------------ full run from the folder
+
+# Named columns read from landing files besides the partner columns: the ledger's
+# merchant name and its gateway code under the header spellings seen in exports.
+LEDGER_ALIASES = ("Merchant", "Payment Gateway Ref. Code", "Payment Gateway Ref Code", "Payment Gateway Ref", "Gateway Ref Code")
+ALL_ALIASES = schema_match.PLAIN_ALIASES + LEDGER_ALIASES
+FIELD_COLUMNS = {f: f"f_{f}" for f in schema_match.FIELDS}
+
+
+_ALIAS_COLUMNS = {a: f"a_{i}" for i, a in enumerate((*ALL_ALIASES, *schema_match.SUFFIX_ALIASES))}
+
+
+def _alias_col(alias: str) -> str:
+    """Column holding a named partner column's value (one column per alias name)."""
+    return _ALIAS_COLUMNS[alias]
+
+
+def landing_rows(s: LandingScan) -> DataFrame:
+    """One row per parsed landing row with its canonical fields (f_*), the values of
+    named partner columns (a_*), the names the file has, and the file's role."""
+    mapping = schema_match.schema_mapping(s.catalogue).select(
+        "file_name", "position", F.concat(F.lit("f:"), F.col("field")).alias("tag")
+    )
+    aliases = schema_match.alias_lookup(s.catalogue, ALL_ALIASES, schema_match.SUFFIX_ALIASES)
+    tags = mapping.unionByName(aliases.select("file_name", "position", F.concat(F.lit("a:"), F.col("alias")).alias("tag")))
+    present = aliases.groupBy("file_name").agg(F.collect_set("alias").alias("aliases"))
+    tagged = s.cells.join(tags, ["file_name", "position"])
+    wanted = [(f"f:{f}", c) for f, c in FIELD_COLUMNS.items()] + [
+        (f"a:{a}", _alias_col(a)) for a in (*ALL_ALIASES, *schema_match.SUFFIX_ALIASES)
+    ]
+    rows = tagged.groupBy("file_name", "row_no").agg(
+        *[F.max(F.when(F.col("tag") == t, F.col("value"))).alias(c) for t, c in wanted]
+    )
+    return rows.join(present, "file_name", "left").withColumn("role", file_role(s.partners))
+
+
+def _has(alias: str):
+    return F.coalesce(F.array_contains("aliases", alias), F.lit(False))
+
+
+def _named(alias: str, otherwise):
+    """A named column replaces the automatic one for the whole file, nulls included."""
+    return F.when(_has(alias), F.col(_alias_col(alias))).otherwise(otherwise)
+
+
+def landing_ledger(rows: DataFrame) -> DataFrame:
+    """Ledger files of the folder in the ledger export layout."""
+    gateway = F.coalesce(*[F.when(_has(a), F.col(_alias_col(a))) for a in LEDGER_ALIASES[1:]])
+    return rows.where(F.col("role") == "LEDGER").select(
+        "file_name",
+        F.col("row_no").cast("bigint"),
+        F.col("f_reference").alias("reference_no"),
+        F.col("f_date").alias("transaction_date"),
+        F.col("f_amount").alias("transacted_amount"),
+        _named("Posted To Provider Amount", F.col("f_amount")).alias("posted_to_provider_amount"),
+        F.col("f_status").alias("status"),
+        F.col("f_merchant").alias("merchant_ref_code"),
+        F.col("f_mobile").alias("payer_mobile"),
+        F.col(_alias_col("Merchant")).alias("merchant"),
+        gateway.alias("payment_gateway_ref_code"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
+
+
+def landing_statements(rows: DataFrame) -> DataFrame:
+    """Partner files of the folder in the statement staging layout, with each partner's
+    named columns replacing the automatic mapping and whole-file fallbacks applied."""
+    role = F.col("role")
+    ref = F.col("f_reference")
+    ref = F.when(role.isin("MTN", "DD"), _named("External id", ref)).otherwise(ref)
+    ref = F.when(
+        role == "PPT", _named("Merchant Ref.Code", _named("Merchant Ref Code", F.col("f_reference")))
+    ).otherwise(ref)
+    ref = F.when(role.isin("WESTOM", "EP"), _named("MERCHANT_REFERENCE_CODE", F.col("f_reference"))).otherwise(ref)
+    date = F.col("f_date")
+    date = F.when(role.isin("MTN", "DD"), _named("Date", date)).otherwise(date)
+    date = F.when(role == "TELECEL", _named("Completion Time", F.col("f_date"))).otherwise(date)
+    amount = F.col("f_amount")
+    amount = F.when(role.isin("MTN", "DD"), _named("Amount", amount)).otherwise(amount)
+    amount = F.when(role == "PPT", _named("Invoice Amount", F.col("f_amount"))).otherwise(amount)
+    amount = F.when(role == "TELECEL", _named("Paid In", F.col("f_amount"))).otherwise(amount)
+    stmts = rows.where(role != "LEDGER").withColumns(
+        {"_ref": ref, "_date": date, "_amount": amount}
+    )
+    has_merchant = stmts.groupBy("file_name").agg(F.max(F.col("f_merchant").isNotNull()).alias("_has_merchant"))
+    stmts = stmts.join(has_merchant, "file_name", "left")
+    fallback = F.when(_has("Trans.ID"), F.col(_alias_col("Trans.ID"))).otherwise(F.col("_ref"))
+    keyed_by_receipt = (role == "TELECEL") & _has("Receipt No.")
+    return stmts.select(
+        F.when(keyed_by_receipt, F.lit("telecel_statement")).otherwise(F.lit("landing")).alias("table_name"),
+        "file_name",
+        F.col("row_no").cast("bigint"),
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        F.col("_ref").alias("ref_raw"),
+        F.col("_date").alias("date_raw"),
+        F.col("_amount").alias("amount_raw"),
+        F.col("f_status").alias("status_raw"),
+        (role == "PPT").alias("status_forced"),
+        F.when(F.col("_has_merchant"), F.col("f_merchant")).otherwise(fallback).alias("merchant_ref"),
+        F.col("f_mobile").alias("payer_mobile"),
+        F.when(role == "TELECEL", F.col(_alias_col("Details"))).alias("details"),
+        F.when(keyed_by_receipt, F.col(_alias_col("Receipt No."))).alias("receipt_raw"),
+        F.when(_has("Interpay Ref No"), F.col(_alias_col("Interpay Ref No"))).alias("gateway_raw"),
+    )
+
+
+def reconcile_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Full run from the raw landing files: route, detect layouts, parse, map headers,
+    clean, reconcile the partner files against the ledger files, and report payments
+    and money per partner and outcome."""
+    from paymatch.operators import match, reports
+
+    s = scan(spark, folder)
+    rows = write_and_reload(landing_rows(s), "landing_rows")
+    ledger = write_and_reload(clean.clean_ledger_rows(clean.ledger_rows(landing_ledger(rows))), "landing_clean_ledger")
+    lookup = clean.gateway_lookup(ledger)
+    typed = clean.statement_rows_from_staged(landing_statements(rows), s.partners, lookup)
+    statements = write_and_reload(clean.clean_statement_rows(typed), "landing_clean_statements")
+    outcomes = write_and_reload(match.outcome_table(statements, ledger), "landing_outcomes")
+    return reports.headline(outcomes)
