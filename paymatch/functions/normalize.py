@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a text (tabs, NBSP, ideographic space ...).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# White space characters removed at both ends of a text: ASCII white space and the
+# Unicode space separators (no-break space, en/em spaces, ideographic space ...).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Texts that mean "no value" in a key or a status, compared case-insensitively.
 NULL_TOKENS = ("", "nan", "none")
@@ -25,8 +29,8 @@ DEFAULT_TOLERANCE = "0.01"
 
 
 def strip_space(c: Column) -> Column:
-    """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove white space at both ends (plain ``trim`` only removes spaces)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_token(c: Column) -> Column:
@@ -70,36 +74,30 @@ def normalize_status(c: Column) -> Column:
 #   dd/mm/yyyy HH:mm:ss, dd/mm/yyyy HH:mm, dd/mm/yyyy,
 #   dd-mm-yyyy HH:mm:ss, dd-mm-yyyy HH:mm, dd-mm-yyyy,
 #   yyyy-mm-dd HH:mm:ss, yyyy-mm-ddTHH:mm:ss, yyyy-mm-dd
-# Day, month and hour may have one or two digits.
-_DAY_FIRST = r"^([0-9]{1,2})%s([0-9]{1,2})%s([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-_DAY_FIRST_SLASH = _DAY_FIRST % ("/", "/")
-_DAY_FIRST_DASH = _DAY_FIRST % ("-", "-")
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2}))?$"
-
-
-def _wall_clock(t: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    def num(i: int) -> Column:
-        return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(0))
-
-    hour, minute, second = num(4), num(5), num(6)
-    ts = F.try_make_timestamp_ntz(
-        part(y).cast("int"), part(m).cast("int"), part(d).cast("int"), hour, minute, second
-    )
-    valid = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(t.rlike(pattern) & valid, ts)
+# Day, month and hour may have one or two digits. At most one layout can match a
+# text, so the layout is recognised once and the parts are taken from one split.
+DAY_FIRST = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def parse_timestamp(c: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` from day-first or ISO text; impossible or free text gives null."""
     t = strip_space(c)
-    return F.coalesce(
-        _wall_clock(t, _DAY_FIRST_SLASH, 3, 2, 1),
-        _wall_clock(t, _DAY_FIRST_DASH, 3, 2, 1),
-        _wall_clock(t, _ISO, 1, 2, 3),
-    ).cast("timestamp_ntz")
+    parts = F.split(t, "[-/ :T]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    def clock(i: int) -> Column:
+        return F.coalesce(part(i), F.lit(0))
+
+    hour, minute, second = clock(3), clock(4), clock(5)
+    day_first = t.rlike(DAY_FIRST)
+    year = F.when(day_first, part(2)).otherwise(part(0))
+    day = F.when(day_first, part(0)).otherwise(part(2))
+    ts = F.try_make_timestamp_ntz(year, part(1), day, hour, minute, second)
+    valid = (day_first | t.rlike(ISO)) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(valid, ts).cast("timestamp_ntz")
 
 
 def reference_from_details(details: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymatch.functions.fuzzy import similarity, similarity_above
-from paymatch.functions.normalize import normalize_token
+from paymatch.functions.normalize import normalize_token, strip_space
 
 FIELDS = ("reference", "date", "amount", "status", "merchant", "mobile")
 
@@ -162,7 +162,7 @@ def alias_lookup(
     ).withColumn("_name", F.lower(F.col("alias")))
     h = catalogue.withColumns(
         {
-            "_exact": F.lower(F.regexp_replace(F.col("header"), r"(?U)^\s+|\s+$", "")),
+            "_exact": F.lower(strip_space(F.col("header"))),
         }
     ).withColumn("_stem", F.regexp_extract(F.col("_exact"), r"^(.*)\.[0-9]+$", 1))
     exact = h.join(F.broadcast(names), h["_exact"] == names["_name"]).withColumn("_kind", F.lit(0))

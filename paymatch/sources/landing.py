@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymatch.functions.normalize import strip_space
 from paymatch.operators.schema_match import mapped_field_count
 from paymatch.sources.routing import PartnerList
 from paymatch.sources.tables import write_and_reload
@@ -34,7 +35,6 @@ DEFAULT_DELIMITER = ","
 RECEIPT_MARKERS = ("receipt no.", "completion time")
 UNSUPPORTED = "unsupported format"
 
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
 _OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
@@ -44,7 +44,7 @@ def file_format(file_name: Column) -> Column:
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return strip_space(c)
 
 
 def _escape(d: str) -> str:
