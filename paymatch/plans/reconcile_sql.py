@@ -174,11 +174,12 @@ outcomes AS (
            ELSE 'reconciled' END AS outcome,
          p.source, p.priority, p.dedup_key AS row_key, p.reference, p.txn_ts AS statement_ts,
          p.amount AS statement_amount, p.status AS statement_status, p.ledger_ts, p.ledger_amount,
-         p.ledger_status, p.merchant, p.ledger_merchant_ref AS merchant_ref, p.ledger_mobile AS payer_mobile
+         p.ledger_status, p.merchant, p.ledger_merchant_ref AS merchant_ref, p.ledger_mobile AS payer_mobile,
+         p.file_name
   FROM pairs p
   UNION ALL
   SELECT 'ledger_unmatched', 'LEDGER', NULL, l.reference, l.reference, NULL, NULL, NULL, l.txn_ts, l.amount,
-         l.status, l.merchant, l.merchant_ref, l.payer_mobile
+         l.status, l.merchant, l.merchant_ref, l.payer_mobile, NULL
   FROM clean_ledger l
   WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.reference = l.reference AND q.amount_ok)
 )"""
@@ -232,3 +233,235 @@ SELECT l.reference, c.claimed_by, c.priority,
        COALESCE(k.n_claims, 0) AS n_claims, COALESCE(m.n_mismatch, 0) AS n_mismatch
 FROM clean_ledger l LEFT JOIN claims c USING (reference) LEFT JOIN counts k USING (reference)
 LEFT JOIN mism m USING (reference)"""
+
+_VIEWS = """,
+lv AS (SELECT outcome, reference, ledger_ts AS txn_ts, ledger_amount AS amount, statement_status, ledger_status,
+              merchant, source FROM outcomes WHERE outcome IN ('reconciled', 'status_conflict')),
+sv AS (SELECT outcome, reference, statement_ts AS txn_ts, statement_amount AS amount, statement_status AS status, source
+       FROM outcomes WHERE outcome IN ('statement_unmatched', 'amount_mismatch')
+         AND NOT (reference IS NULL AND statement_ts IS NULL AND statement_amount IS NULL AND statement_status IS NULL)),
+rec AS (SELECT DISTINCT reference, txn_ts, amount, statement_status, ledger_status, merchant, source
+        FROM lv WHERE outcome = 'reconciled'),
+residual AS (SELECT reference, ledger_ts AS txn_ts, ledger_amount AS amount, ledger_status AS status, merchant_ref,
+                    payer_mobile, merchant, source FROM outcomes WHERE outcome = 'ledger_unmatched'),
+claims AS (SELECT reference, arg_min(source, priority) AS claimed_by FROM outcomes
+           WHERE outcome IN ('reconciled', 'status_conflict') GROUP BY reference)
+"""
+_WITH_VIEWS = _ALL.rstrip("\n") + _VIEWS
+
+LEDGER_VIEW_SQL = _WITH_VIEWS + "SELECT reference, txn_ts, amount, statement_status, ledger_status, merchant, source FROM lv"
+
+STATEMENT_VIEW_SQL = _WITH_VIEWS + "SELECT * FROM sv"
+
+STATEMENT_NON_SUCCESS_SQL = _WITH_VIEWS + """
+SELECT reference, statement_ts AS txn_ts, statement_amount AS amount, statement_status, ledger_status, source
+FROM outcomes WHERE outcome IN ('reconciled', 'status_conflict') AND statement_status <> 'SUCCESS'"""
+
+LEDGER_NON_SUCCESS_SQL = _WITH_VIEWS + """
+SELECT reference, txn_ts, amount, statement_status, ledger_status, merchant, source FROM lv
+WHERE ledger_status <> 'SUCCESS'"""
+
+UNION_RECONCILED_SQL = _WITH_VIEWS + "SELECT * FROM rec"
+
+UNION_EXCEPTIONS_SQL = _WITH_VIEWS + """
+SELECT 'status_conflicts' AS set, reference, txn_ts, amount, statement_status, ledger_status, source
+FROM lv WHERE outcome = 'status_conflict'
+UNION ALL
+SELECT 'statement_unmatched', reference, txn_ts, amount, status, NULL, source FROM sv
+WHERE outcome = 'statement_unmatched'"""
+
+UNION_LEDGER_MAPPED_SQL = _WITH_VIEWS + """
+SELECT DISTINCT 'mapped' AS set, reference, txn_ts, amount, statement_status, ledger_status, merchant, source FROM lv
+UNION ALL
+SELECT DISTINCT 'non_success', reference, txn_ts, amount, statement_status, ledger_status, merchant, source FROM lv
+WHERE ledger_status <> 'SUCCESS'"""
+
+LEDGER_RESIDUAL_SQL = _WITH_VIEWS + "SELECT * FROM residual"
+
+RESIDUAL_BY_STATUS_SQL = _WITH_VIEWS + """
+SELECT COALESCE(status, 'NaN') AS bucket, reference, txn_ts, amount, merchant FROM residual"""
+
+CONSOLIDATE_SQL = _WITH_VIEWS + """
+SELECT 'reconciled' AS result_set, reference, txn_ts, amount, statement_status, ledger_status, merchant, source FROM rec
+UNION ALL
+SELECT 'status_conflicts', reference, txn_ts, amount, statement_status, ledger_status, merchant, source
+FROM lv WHERE outcome = 'status_conflict'
+UNION ALL
+SELECT 'statement_unmatched', reference, statement_ts, statement_amount, statement_status, NULL, NULL, source
+FROM outcomes WHERE outcome = 'statement_unmatched'
+UNION ALL
+SELECT 'ledger_unmatched', reference, txn_ts, amount, NULL, status, merchant, source FROM residual
+UNION ALL
+SELECT * FROM (SELECT DISTINCT 'ledger_mapped', reference, txn_ts, amount, statement_status, ledger_status,
+                               merchant, source FROM lv)
+UNION ALL
+SELECT * FROM (SELECT DISTINCT 'ledger_non_success', reference, txn_ts, amount, statement_status, ledger_status,
+                               merchant, source FROM lv WHERE ledger_status <> 'SUCCESS')"""
+
+PARTNER_REPORT_SQL = _WITH_VIEWS + """
+SELECT p.source,
+       count(o.outcome) FILTER (WHERE o.outcome IN ('reconciled', 'status_conflict')) AS matched,
+       count(o.outcome) FILTER (WHERE o.outcome = 'statement_unmatched') AS unmatched,
+       count(o.outcome) FILTER (WHERE o.outcome IN ('reconciled', 'status_conflict')
+                                AND o.statement_status <> 'SUCCESS') AS statement_non_success,
+       count(o.outcome) FILTER (WHERE o.outcome IN ('reconciled', 'status_conflict')
+                                AND o.ledger_status <> 'SUCCESS') AS ledger_non_success,
+       count(o.outcome) FILTER (WHERE o.outcome = 'amount_mismatch') AS amount_mismatch
+FROM (SELECT source FROM partners WHERE source <> 'UNKNOWN'
+      UNION SELECT source FROM outcomes WHERE source <> 'LEDGER') p
+LEFT JOIN outcomes o ON o.source = p.source
+GROUP BY p.source"""
+
+CATEGORY_TOTALS_SQL = _WITH_VIEWS + """
+SELECT 'reconciled' AS category, count(*) AS rows, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,4)) AS amount FROM rec
+UNION ALL
+SELECT 'status_conflicts', count(*), CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,4)) FROM lv
+WHERE outcome = 'status_conflict'
+UNION ALL
+SELECT 'statement_unmatched', count(*), CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,4)) FROM sv
+WHERE outcome = 'statement_unmatched'
+UNION ALL
+SELECT 'ledger_unmatched', count(*), CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,4)) FROM residual"""
+
+LEDGER_COVERAGE_SQL = _WITH_VIEWS + """
+SELECT (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (outcome) FROM lv)) AS mapped,
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (outcome) FROM lv WHERE ledger_status <> 'SUCCESS'))
+         AS mapped_non_success,
+       (SELECT count(*) FROM residual) AS unused,
+       (SELECT count(*) FROM clean_ledger) AS ledger_rows"""
+
+MERCHANT_SUMMARY_SQL = _WITH_VIEWS + """,
+per AS (SELECT COALESCE(merchant, 'Unknown') AS merchant, CAST(sum(amount) AS DECIMAL(38,4)) AS amount, FALSE AS is_total
+        FROM rec GROUP BY 1
+        UNION ALL
+        SELECT 'Total', CAST(sum(amount) AS DECIMAL(38,4)), TRUE FROM rec HAVING count(*) > 0)
+SELECT CAST(row_number() OVER (ORDER BY is_total, merchant) AS INTEGER) AS line, merchant, amount, is_total FROM per"""
+
+MERCHANT_SUMMARY_BY_SOURCE_SQL = _WITH_VIEWS + """,
+sets AS (SELECT 'reconciled' AS dataset, COALESCE(source, 'Unknown') AS source, COALESCE(merchant, 'Unknown') AS merchant,
+                amount FROM rec
+         UNION ALL
+         SELECT 'status_conflicts', COALESCE(source, 'Unknown'), COALESCE(merchant, 'Unknown'), amount FROM lv
+         WHERE outcome = 'status_conflict'
+         UNION ALL
+         SELECT 'statement_unmatched', COALESCE(source, 'Unknown'), 'Merchant not available', amount FROM sv
+         WHERE outcome = 'statement_unmatched')
+SELECT dataset, source, merchant, CAST(sum(amount) AS DECIMAL(38,4)) AS amount, FALSE AS is_total
+FROM sets GROUP BY dataset, source, merchant
+UNION ALL
+SELECT dataset, source, 'Total', CAST(sum(amount) AS DECIMAL(38,4)), TRUE FROM sets GROUP BY dataset, source"""
+
+AMOUNT_TOLERANCE_SQL = _WITH_VIEWS + """
+SELECT source, dedup_key, reference, amount_ok, CAST(amount - ledger_amount AS DECIMAL(18,4)) AS diff
+FROM pairs WHERE in_ledger"""
+
+STATUS_CLASSIFICATION_SQL = _WITH_VIEWS + """
+SELECT source, dedup_key, reference, status AS statement_status, ledger_status,
+       CASE WHEN status IS NOT NULL AND ledger_status IS NOT NULL
+                 AND NOT (status = 'SUCCESS' AND ledger_status = 'SUCCESS') THEN 'status_conflict'
+            ELSE 'reconciled' END AS class
+FROM pairs WHERE amount_ok"""
+
+MATCHED_TRANSACTIONS_SQL = _WITH_VIEWS + """
+SELECT source, dedup_key, reference, ledger_ts, ledger_amount, status AS statement_status, ledger_status
+FROM pairs WHERE amount_ok"""
+
+STATEMENT_ORPHANS_SQL = _WITH_VIEWS + """
+SELECT source, dedup_key, reference, txn_ts, amount, status FROM clean_statements s
+WHERE (reference IS NULL OR NOT EXISTS (SELECT 1 FROM clean_ledger l WHERE l.reference = s.reference))
+  AND NOT (reference IS NULL AND txn_ts IS NULL AND amount IS NULL AND status IS NULL)"""
+
+AMOUNT_MISMATCH_DETAIL_SQL = _WITH_VIEWS + """
+SELECT o.source, o.row_key, o.reference, o.statement_amount, o.ledger_amount,
+       CAST(o.statement_amount - o.ledger_amount AS DECIMAL(18,4)) AS diff, c.claimed_by AS later_claimed_by
+FROM outcomes o LEFT JOIN claims c USING (reference) WHERE o.outcome = 'amount_mismatch'"""
+
+DOUBLE_CLAIMED_SQL = _WITH_VIEWS + """,
+agree AS (SELECT DISTINCT reference, source, priority FROM pairs WHERE amount_ok)
+SELECT reference, list(source ORDER BY priority, source) AS sources, arg_min(source, priority) AS winner,
+       CAST(count(*) AS INTEGER) AS n_sources
+FROM agree GROUP BY reference HAVING count(*) >= 2"""
+
+FILE_OUTCOME_SUMMARY_SQL = _WITH_VIEWS + """
+SELECT file_name, source, count(*) AS rows,
+       count(*) FILTER (WHERE outcome = 'reconciled') AS reconciled,
+       count(*) FILTER (WHERE outcome = 'status_conflict') AS status_conflict,
+       count(*) FILTER (WHERE outcome = 'amount_mismatch') AS amount_mismatch,
+       count(*) FILTER (WHERE outcome = 'statement_unmatched') AS statement_unmatched
+FROM outcomes WHERE source <> 'LEDGER' GROUP BY file_name, source"""
+
+DAILY_TREND_SQL = _WITH_VIEWS + """
+SELECT source, CAST(statement_ts AS DATE) AS day, outcome, count(*) AS rows,
+       CAST(COALESCE(sum(statement_amount), 0) AS DECIMAL(38,4)) AS amount
+FROM outcomes WHERE outcome <> 'ledger_unmatched' GROUP BY ALL"""
+
+UNMATCHED_AGING_SQL = _WITH_VIEWS + """,
+aged AS (SELECT amount, txn_ts,
+                (SELECT max(CAST(txn_ts AS DATE)) FROM clean_ledger) - CAST(txn_ts AS DATE) AS age FROM residual)
+SELECT CASE WHEN txn_ts IS NULL THEN 'undated' WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7'
+            WHEN age <= 30 THEN '8-30' ELSE '31+' END AS bucket,
+       count(*) AS rows, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,4)) AS amount
+FROM aged GROUP BY 1"""
+
+MERCHANT_EXPOSURE_SQL = _WITH_VIEWS + """
+SELECT COALESCE(merchant, 'Unknown') AS merchant,
+       count(*) FILTER (WHERE outcome = 'ledger_unmatched') AS unmatched_rows,
+       CAST(COALESCE(sum(ledger_amount) FILTER (WHERE outcome = 'ledger_unmatched'), 0) AS DECIMAL(38,4))
+         AS unmatched_amount,
+       count(*) FILTER (WHERE outcome = 'status_conflict') AS conflict_rows,
+       CAST(COALESCE(sum(ledger_amount) FILTER (WHERE outcome = 'status_conflict'), 0) AS DECIMAL(38,4))
+         AS conflict_amount
+FROM outcomes WHERE outcome IN ('ledger_unmatched', 'status_conflict') GROUP BY 1"""
+
+TOP_UNMATCHED_SQL = "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY unmatched_amount DESC, merchant) AS INTEGER) AS rank, merchant, unmatched_amount, unmatched_rows FROM (" + MERCHANT_EXPOSURE_SQL + ")) WHERE rank <= 20"
+
+SEQUENTIAL_CASCADE_SQL = _WITH_VIEWS + """,
+rounds AS (SELECT priority, source,
+                  count(DISTINCT reference) FILTER (WHERE outcome IN ('reconciled', 'status_conflict')) AS consumed,
+                  count(*) FILTER (WHERE outcome = 'reconciled') AS reconciled,
+                  count(*) FILTER (WHERE outcome = 'status_conflict') AS status_conflict,
+                  count(*) FILTER (WHERE outcome = 'amount_mismatch') AS amount_mismatch,
+                  count(*) FILTER (WHERE outcome = 'statement_unmatched') AS statement_unmatched
+           FROM outcomes WHERE source <> 'LEDGER' GROUP BY priority, source),
+total AS (SELECT count(*) AS n FROM clean_ledger)
+SELECT r.priority, r.source,
+       (SELECT n FROM total) - COALESCE((SELECT sum(q.consumed) FROM rounds q WHERE q.priority < r.priority), 0)
+         AS residual_before,
+       r.consumed, r.reconciled, r.status_conflict, r.amount_mismatch, r.statement_unmatched,
+       (SELECT n FROM total) - COALESCE((SELECT sum(q.consumed) FROM rounds q WHERE q.priority <= r.priority), 0)
+         AS residual_after
+FROM rounds r"""
+
+_ROWS = f"""WITH {LEDGER_ROWS_CTE},{STATEMENT_ROWS_CTE},
+all_rows AS (SELECT 'LEDGER' AS source, reference AS dedup_key, file_name, row_no, status, txn_ts, loaded_at
+             FROM ledger_rows
+             UNION ALL SELECT source, dedup_key, file_name, row_no, status, txn_ts, loaded_at FROM statement_rows)
+"""
+
+DUPLICATE_ROWS_SQL = _ROWS + """
+SELECT * FROM (SELECT source, dedup_key, file_name, row_no, status, txn_ts,
+                      count(*) OVER (PARTITION BY source, dedup_key) AS n FROM all_rows) WHERE n > 1"""
+
+RESOLVE_DUPLICATES_SQL = _ROWS + f"""
+SELECT source, dedup_key, file_name, row_no, status, txn_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, dedup_key {_WIN_ORDER}, status DESC NULLS LAST) AS rn
+  FROM all_rows WHERE dedup_key IS NOT NULL) WHERE rn = 1"""
+
+REJECTED_NULL_KEYS_SQL = _ROWS + """
+SELECT source, file_name, row_no, 'null_key' AS reason FROM all_rows WHERE dedup_key IS NULL"""
+
+GATEWAY_BACKFILL_SQL = f"""WITH {LEDGER_ROWS_CTE},{STATEMENT_ROWS_CTE}
+SELECT DISTINCT t.file_name, t.row_no, COALESCE(t.ref0, g.reference) AS reference,
+       (t.ref0 IS NULL AND g.reference IS NOT NULL) AS backfilled
+FROM typed t LEFT JOIN gw_lookup g ON t.ref0 IS NULL AND g.gateway_ref = t.gateway_ref
+WHERE t.tbl = 'ppt_statement'"""
+
+RECONCILE_PAIR_SQL = _WITH_VIEWS + """,
+srcs AS (SELECT DISTINCT source FROM clean_statements)
+SELECT source, CASE WHEN in_ledger THEN 'both' ELSE 'statement_only' END AS side, reference, dedup_key,
+       amount AS statement_amount, status AS statement_status, ledger_amount, ledger_status
+FROM pairs
+UNION ALL
+SELECT s.source, 'ledger_only', l.reference, NULL, NULL, NULL, l.amount, l.status
+FROM srcs s CROSS JOIN clean_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM clean_statements c WHERE c.source = s.source AND c.reference = l.reference)"""
