@@ -236,7 +236,8 @@ def merchant_summary_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def consolidate_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every result set of the run from the one persisted outcome table; each set written."""
     outcomes = Reconciliation(spark, folder).outcomes
-    return write_and_reload(results.consolidate(outcomes), "result_sets", partition_by=["result_set"])
+    sets = results.consolidate(outcomes)
+    return write_and_reload(sets, "result_sets", partition_by=["result_set"]).select(*sets.columns)
 
 
 def ledger_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,9 +188,16 @@ _ALL = f"WITH {LEDGER_ROWS_CTE},{STATEMENT_ROWS_CTE},{OUTCOMES_CTE}\n"
 
 CLEAN_LEDGER_SQL = f"WITH {LEDGER_ROWS_CTE}\nSELECT * FROM clean_ledger"
 
+CLEAN_LEDGER_STREAM_SQL = f"WITH {LEDGER_ROWS_CTE}\nSELECT reference, txn_ts, amount, status, merchant, gateway_ref FROM clean_ledger"
+
 CLEAN_STATEMENTS_SQL = f"WITH {LEDGER_ROWS_CTE},{STATEMENT_ROWS_CTE}\nSELECT * FROM clean_statements"
 
-OUTCOME_TABLE_SQL = _ALL + "SELECT * FROM outcomes"
+OUTCOME_TABLE_SQL = _ALL + """
+SELECT outcome, source, priority, row_key, reference, statement_ts, statement_amount, statement_status, ledger_ts,
+       ledger_amount, ledger_status, merchant, merchant_ref, payer_mobile FROM outcomes"""
+
+OUTCOME_KEYS_SQL = _ALL + """
+SELECT outcome, source, priority, row_key, reference, statement_amount, ledger_amount FROM outcomes"""
 
 HEADLINE_SQL = _ALL + """
 SELECT source, outcome, count(*) AS rows,
