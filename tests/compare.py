@@ -30,7 +30,8 @@ def spark_rows(df, columns):
 
 
 def duck_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql}) AS q")
     return Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
