@@ -8,6 +8,14 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 BOM = "\ufeff"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+# Header line, values kept with their outer spaces, quotes doubled inside quoted
+# cells (the usual spreadsheet convention); null is written as an empty cell.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -28,11 +36,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     so spreadsheet tools open the files as UTF-8."""
     text = as_text(df)
     first = text.columns[0]
-    text.withColumnRenamed(first, BOM + first).write.option("header", True).mode("errorifexists").csv(path)
+    (
+        text.withColumnRenamed(first, BOM + first)
+        .write.options(**CSV_OPTIONS)
+        .mode("errorifexists")
+        .csv(path)
+    )
 
 
 def read_csv(spark, path: str) -> DataFrame:
     """Read a folder written by :func:`write_csv` back as text columns, BOM removed from the name."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).option("multiLine", True).csv(path)
     first = df.columns[0]
     return df.withColumnRenamed(first, first.lstrip(BOM)) if first.startswith(BOM) else df
