@@ -121,21 +121,28 @@ def file_status_flags(staged: DataFrame) -> DataFrame:
     )
 
 
+def file_table(staged: DataFrame, partners: PartnerList) -> DataFrame:
+    """One row per statement file: its partner, priority and whether any row has a
+    status. Routing depends only on the file name, so it is evaluated once per file
+    here rather than once per row."""
+    flags = file_status_flags(staged).select("file_name", "has_status")
+    source = partners.route(F.col("file_name"))
+    return flags.select(
+        "file_name", "has_status", source.alias("source"), partners.priority_of(source).alias("priority")
+    )
+
+
 def statement_rows_unrepaired(staged: DataFrame, partners: PartnerList) -> DataFrame:
     """Typed statement rows with routing, priority and whole-file default status.
 
     A file whose status is null in every row reports success throughout; files
     with any status keep theirs, nulls included.
     """
-    flags = file_status_flags(staged.where(~F.col("status_forced"))).select(
-        "file_name", "has_status"
-    )
-    with_flags = staged.join(flags, "file_name", "left")
+    with_file = staged.join(file_table(staged, partners), "file_name", "left")
     status = normalize_status(F.col("status_raw"))
-    source = partners.route(F.col("file_name"))
-    return with_flags.select(
-        source.alias("source"),
-        partners.priority_of(source).alias("priority"),
+    return with_file.select(
+        "source",
+        "priority",
         F.coalesce(standardize_key(F.col("ref_raw")), reference_from_details(F.col("details"))).alias(
             "reference"
         ),

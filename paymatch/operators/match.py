@@ -129,9 +129,10 @@ def unkeyed_outcomes(statements: DataFrame) -> DataFrame:
     )
 
 
-def ledger_unmatched(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Ledger rows no partner claimed with an agreeing amount, as outcome rows."""
-    claimed = pairs.where(F.col("amount_ok")).select("reference")
+def ledger_unmatched(ledger: DataFrame, statement_outcomes: DataFrame) -> DataFrame:
+    """Ledger rows no partner claimed, as outcome rows. A reference is claimed exactly
+    when one of its statement rows is reconciled or in status conflict."""
+    claimed = statement_outcomes.where(F.col("outcome").isin(RECONCILED, STATUS_CONFLICT)).select("reference")
     residual = ledger_side(ledger).join(claimed, "reference", "left_anti")
     return residual.select(
         F.lit(LEDGER_UNMATCHED).alias("outcome"),
@@ -153,15 +154,21 @@ def ledger_unmatched(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def statement_outcomes(statements: DataFrame, ledger: DataFrame, tolerance: str = DEFAULT_TOLERANCE) -> DataFrame:
+    """One outcome row per cleaned statement row, with its file_name and row_no."""
+    keyed = classify(pair_with_ledger(statements, ledger, tolerance)).select(*OUTCOME_COLUMNS, *TRACE_COLUMNS)
+    return keyed.unionByName(unkeyed_outcomes(statements))
+
+
 def outcome_table(statements: DataFrame, ledger: DataFrame, tolerance: str = DEFAULT_TOLERANCE) -> DataFrame:
     """One outcome row per cleaned statement row and per unclaimed ledger row.
 
     Carries ``file_name`` and ``row_no`` of the statement row (null for ledger rows)
-    besides the published outcome columns.
+    besides the published outcome columns. Jobs that persist stages write the
+    statement outcomes first so the pairing join runs once.
     """
-    pairs = pair_with_ledger(statements, ledger, tolerance)
-    keyed = classify(pairs).select(*OUTCOME_COLUMNS, *TRACE_COLUMNS)
-    return keyed.unionByName(unkeyed_outcomes(statements)).unionByName(ledger_unmatched(ledger, pairs))
+    stmt = statement_outcomes(statements, ledger, tolerance)
+    return stmt.unionByName(ledger_unmatched(ledger, stmt))
 
 
 def composite_key_match(residual: DataFrame, statements: DataFrame) -> DataFrame:

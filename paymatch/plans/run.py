@@ -74,8 +74,11 @@ class Reconciliation:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Outcome table with the statement row's file_name and row_no kept for tracing."""
-        table = match.outcome_table(self.statements, self.ledger, self.tolerance)
-        return self._keep(table, "outcomes")
+        if not self.persist:
+            return match.outcome_table(self.statements, self.ledger, self.tolerance)
+        stmt = self._keep(match.statement_outcomes(self.statements, self.ledger, self.tolerance), "statement_outcomes")
+        residual = self._keep(match.ledger_unmatched(self.ledger, stmt), "ledger_unmatched")
+        return stmt.unionByName(residual)
 
     def outcome_columns(self) -> DataFrame:
         return self.outcomes.select(*match.OUTCOME_COLUMNS)
