@@ -180,7 +180,7 @@ def canonical_projection(spark: SparkSession, folder: str) -> DataFrame:
 def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality alerts of a run over the landing folder and the raw tables."""
     s = scan(spark, folder)
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     summary = clean.cleaning_summary(run.cleaned.all_rows())
     return quality.quality_alerts(s.manifest, diagnostics(s), summary, run.ledger, run.inputs.partners())
 

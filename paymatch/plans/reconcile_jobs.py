@@ -24,7 +24,7 @@ def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
     Also writes the duplicate-key rows, the rejected null-reference rows and the
     cleaning and status summaries of the ledger next to the cleaned table.
     """
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     rows = run.ledger_rows
     write_and_reload(clean.duplicate_rows(rows), "ledger_duplicates")
     write_and_reload(clean.rejected_rows(rows), "ledger_rejected")
@@ -39,7 +39,7 @@ def clean_statements(spark: SparkSession, folder: str) -> DataFrame:
     Also writes the duplicate-key rows, rejected null-key rows and per-source
     cleaning summary of the statements.
     """
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     rows = run.statement_rows
     write_and_reload(clean.duplicate_rows(rows), "statement_duplicates")
     write_and_reload(clean.rejected_rows(rows), "statement_rejected")
@@ -61,14 +61,14 @@ def gateway_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger or statement row whose (source, key) occurs more than once."""
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     dupes = clean.duplicate_rows(run.cleaned.all_rows())
     return dupes.select("source", "dedup_key", "file_name", "row_no", "status", "txn_ts", F.col("n").cast("bigint"))
 
 
 def resolve_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The winning row per (source, non-null dedup_key), ledger included."""
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     ledger = run.ledger_rows.select("source", "dedup_key", "file_name", "row_no", "status", "txn_ts", "loaded_at")
     stmts = run.statement_rows.select("source", "dedup_key", "file_name", "row_no", "status", "txn_ts", "loaded_at")
     kept = clean.keep_one(ledger.unionByName(stmts), ["source", "dedup_key"], ["status", "txn_ts", "file_name", "row_no", "loaded_at"])
@@ -77,13 +77,13 @@ def resolve_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger and statement rows whose key is null after standardizing and repair (written)."""
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     return write_and_reload(clean.rejected_rows(run.cleaned.all_rows()), "rejected_null_keys")
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, cleaned, duplicated and rejected row counts per source and the ledger."""
-    run = Reconciliation(spark, folder)
+    run = Reconciliation(spark, folder, keep_rows=True)
     summary = clean.cleaning_summary(run.cleaned.all_rows())
     present = run.statements.select("source").distinct().unionByName(
         spark.range(1).select(F.lit(LEDGER).alias("source"))

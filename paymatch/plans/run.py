@@ -30,6 +30,7 @@ class Reconciliation:
         tables: tuple[str, ...] = STATEMENT_TABLES,
         persist: bool = True,
         inputs: Inputs | None = None,
+        keep_rows: bool = False,
     ):
         apply_recommended_conf(spark)
         self.spark = spark
@@ -37,6 +38,9 @@ class Reconciliation:
         self.tolerance = tolerance
         self.tables = tables
         self.persist = persist
+        # Typed rows before deduplication are written once when several outputs
+        # (cleaned table, duplicates, rejected rows, summaries) read them.
+        self.keep_rows = keep_rows
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return write_and_reload(df, name) if self.persist else df
@@ -45,9 +49,12 @@ class Reconciliation:
     def partners(self) -> PartnerList:
         return PartnerList.from_table(self.inputs.partners())
 
+    def _keep_rows(self, df: DataFrame, name: str) -> DataFrame:
+        return write_and_reload(df, name) if self.keep_rows else df
+
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        return clean.ledger_rows(self.inputs.ledger())
+        return self._keep_rows(clean.ledger_rows(self.inputs.ledger()), "ledger_rows")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -60,7 +67,8 @@ class Reconciliation:
 
     @cached_property
     def statement_rows(self) -> DataFrame:
-        return clean.statement_rows(self.inputs, self.partners, self.gateway_lookup, self.tables)
+        rows = clean.statement_rows(self.inputs, self.partners, self.gateway_lookup, self.tables)
+        return self._keep_rows(rows, "statement_rows")
 
     @cached_property
     def statements(self) -> DataFrame:
