@@ -352,3 +352,32 @@ def amount_quantiles(outcomes: DataFrame, accuracy: int = 10000) -> DataFrame:
         .agg(q.alias("_q"), F.count(F.lit(1)).cast("bigint").alias("n"))
         .select("source", "outcome", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"), "n")
     )
+
+
+def repeat_payments(ledger: DataFrame) -> DataFrame:
+    """Cleaned ledger rows sharing payer, amount and calendar day with another reference
+    (possible double charges). Group sizes are aggregated first and joined back, so a
+    payer number shared by many customers is never collected into one row."""
+    keyed = ledger.where(
+        F.col("payer_mobile").isNotNull() & F.col("amount").isNotNull() & F.col("txn_ts").isNotNull()
+    ).withColumn("day", F.to_date("txn_ts"))
+    key = ["payer_mobile", "amount", "day"]
+    groups = keyed.groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("n")).where(F.col("n") > 1)
+    return keyed.join(groups, key).select(*key, "reference", "txn_ts", "status", "merchant", "n")
+
+
+def settlement_variance(outcomes: DataFrame) -> DataFrame:
+    """Per partner and statement day: money the partner reported, ledger money it was
+    matched to, and the difference left to explain."""
+    matched = F.col("outcome").isin(*MATCHED)
+    return (
+        outcomes.where(F.col("outcome") != LEDGER_UNMATCHED)
+        .groupBy("source", F.to_date("statement_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("statement_rows"),
+            amount_sum(F.col("statement_amount")).alias("statement_amount"),
+            F.count_if(matched).cast("bigint").alias("matched_rows"),
+            amount_sum(F.when(matched, F.col("ledger_amount"))).alias("matched_ledger_amount"),
+        )
+        .withColumn("variance", (F.col("statement_amount") - F.col("matched_ledger_amount")).cast("decimal(38,4)"))
+    )

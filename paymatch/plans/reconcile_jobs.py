@@ -366,3 +366,13 @@ def summary_export(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.sum(F.when(~F.col("is_total"), F.col("amount"))), F.lit(0)).cast("decimal(38,4)").alias("amount"),
         )
     )
+
+
+def repeat_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger payments repeating another payment's payer, amount and day."""
+    return reports.repeat_payments(Reconciliation(spark, folder).ledger)
+
+
+def settlement_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner and statement day, reported money against matched ledger money."""
+    return reports.settlement_variance(Reconciliation(spark, folder).outcomes)

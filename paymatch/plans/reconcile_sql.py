@@ -472,3 +472,20 @@ UNION ALL
 SELECT s.source, 'ledger_only', l.reference, NULL, NULL, NULL, l.amount, l.status
 FROM srcs s CROSS JOIN clean_ledger l
 WHERE NOT EXISTS (SELECT 1 FROM clean_statements c WHERE c.source = s.source AND c.reference = l.reference)"""
+
+REPEAT_PAYMENTS_SQL = f"""WITH {LEDGER_ROWS_CTE},
+keyed AS (SELECT *, CAST(txn_ts AS DATE) AS day FROM clean_ledger
+          WHERE payer_mobile IS NOT NULL AND amount IS NOT NULL AND txn_ts IS NOT NULL)
+SELECT * FROM (SELECT payer_mobile, amount, day, reference, txn_ts, status, merchant,
+                      count(*) OVER (PARTITION BY payer_mobile, amount, day) AS n FROM keyed) WHERE n > 1"""
+
+SETTLEMENT_VARIANCE_SQL = _WITH_VIEWS + """
+SELECT source, CAST(statement_ts AS DATE) AS day, count(*) AS statement_rows,
+       CAST(COALESCE(sum(statement_amount), 0) AS DECIMAL(38,4)) AS statement_amount,
+       count(*) FILTER (WHERE outcome IN ('reconciled', 'status_conflict')) AS matched_rows,
+       CAST(COALESCE(sum(ledger_amount) FILTER (WHERE outcome IN ('reconciled', 'status_conflict')), 0)
+            AS DECIMAL(38,4)) AS matched_ledger_amount,
+       CAST(COALESCE(sum(statement_amount), 0)
+            - COALESCE(sum(ledger_amount) FILTER (WHERE outcome IN ('reconciled', 'status_conflict')), 0)
+            AS DECIMAL(38,4)) AS variance
+FROM outcomes WHERE outcome <> 'ledger_unmatched' GROUP BY ALL"""

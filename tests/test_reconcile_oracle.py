@@ -50,6 +50,8 @@ CASES = [
     (jobs.unmatched_aging, sql.UNMATCHED_AGING_SQL),
     (jobs.merchant_exception_exposure, sql.MERCHANT_EXPOSURE_SQL),
     (jobs.top_unmatched_merchants, sql.TOP_UNMATCHED_SQL),
+    (jobs.repeat_payments, sql.REPEAT_PAYMENTS_SQL),
+    (jobs.settlement_variance, sql.SETTLEMENT_VARIANCE_SQL),
 ]
 
 
