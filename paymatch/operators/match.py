@@ -1,12 +1,13 @@
 """Matching cleaned statements against the cleaned ledger.
 
 Partners are reconciled in priority order, each against the ledger rows earlier
-partners left unclaimed. Because priority is data, the whole cascade is one
-join and one window instead of a join per partner:
+partners left unclaimed. Because priority is data, the whole cascade is a fixed
+number of joins and aggregates instead of a join per partner:
 
 1. every statement row with a reference is paired with the ledger row of equal
    reference (null references never pair and skip the shuffle);
-2. ``claim`` of a reference is the least priority among its amount-agreeing rows;
+2. ``claim`` of a reference is the least priority among its amount-agreeing rows,
+   an aggregate with map-side partial aggregation, joined back to the pairs;
 3. rows with no ledger row, or from a partner after the claimant, are
    ``statement_unmatched``; other rows whose amounts disagree are
    ``amount_mismatch``; the rest are ``status_conflict`` or ``reconciled``;
@@ -93,16 +94,21 @@ def pair_with_ledger(statements: DataFrame, ledger: DataFrame, tolerance: str =
     )
 
 
-def classify(pairs: DataFrame) -> DataFrame:
-    """Add ``claim`` (least agreeing priority per reference) and the row's outcome.
+def claims(pairs: DataFrame) -> DataFrame:
+    """Per claimed reference, the least priority among its amount-agreeing rows."""
+    return pairs.where(F.col("amount_ok")).groupBy("reference").agg(F.min("priority").alias("claim"))
 
-    The window is partitioned by reference, the join key, so it reuses the join's
-    partitioning and adds no shuffle.
+
+def classify(pairs: DataFrame, claimed: DataFrame | None = None) -> DataFrame:
+    """Add ``claim`` and the row's outcome to the pairs.
+
+    Claims are aggregated (partially, before the shuffle) and joined back rather
+    than computed by a window over each reference, so that when the pairs are
+    persisted first a reference holding a large share of the rows can be split
+    across tasks by adaptive skew-join handling.
     """
-    by_ref = Window.partitionBy("reference")
-    with_claim = pairs.withColumn(
-        "claim", F.min(F.when(F.col("amount_ok"), F.col("priority"))).over(by_ref)
-    )
+    claimed = claims(pairs) if claimed is None else claimed
+    with_claim = pairs.join(claimed, "reference", "left")
     later = F.coalesce(F.col("priority") > F.col("claim"), F.lit(False))
     outcome = (
         F.when(~F.col("in_ledger") | later, F.lit(STATEMENT_UNMATCHED))
@@ -129,11 +135,10 @@ def unkeyed_outcomes(statements: DataFrame) -> DataFrame:
     )
 
 
-def ledger_unmatched(ledger: DataFrame, statement_outcomes: DataFrame) -> DataFrame:
-    """Ledger rows no partner claimed, as outcome rows. A reference is claimed exactly
-    when one of its statement rows is reconciled or in status conflict."""
-    claimed = statement_outcomes.where(F.col("outcome").isin(RECONCILED, STATUS_CONFLICT)).select("reference")
-    residual = ledger_side(ledger).join(claimed, "reference", "left_anti")
+def ledger_unmatched(ledger: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Ledger rows no partner claimed, as outcome rows (``claimed``: one row per
+    claimed reference, as from :func:`claims`)."""
+    residual = ledger_side(ledger).join(claimed.select("reference"), "reference", "left_anti")
     return residual.select(
         F.lit(LEDGER_UNMATCHED).alias("outcome"),
         F.lit(LEDGER).alias("source"),
@@ -154,9 +159,9 @@ def ledger_unmatched(ledger: DataFrame, statement_outcomes: DataFrame) -> DataFr
     )
 
 
-def statement_outcomes(statements: DataFrame, ledger: DataFrame, tolerance: str = DEFAULT_TOLERANCE) -> DataFrame:
+def statement_outcomes(pairs: DataFrame, claimed: DataFrame, statements: DataFrame) -> DataFrame:
     """One outcome row per cleaned statement row, with its file_name and row_no."""
-    keyed = classify(pair_with_ledger(statements, ledger, tolerance)).select(*OUTCOME_COLUMNS, *TRACE_COLUMNS)
+    keyed = classify(pairs, claimed).select(*OUTCOME_COLUMNS, *TRACE_COLUMNS)
     return keyed.unionByName(unkeyed_outcomes(statements))
 
 
@@ -165,10 +170,11 @@ def outcome_table(statements: DataFrame, ledger: DataFrame, tolerance: str = DEF
 
     Carries ``file_name`` and ``row_no`` of the statement row (null for ledger rows)
     besides the published outcome columns. Jobs that persist stages write the
-    statement outcomes first so the pairing join runs once.
+    pairs first (see :class:`paymatch.plans.run.Reconciliation`).
     """
-    stmt = statement_outcomes(statements, ledger, tolerance)
-    return stmt.unionByName(ledger_unmatched(ledger, stmt))
+    pairs = pair_with_ledger(statements, ledger, tolerance)
+    claimed = claims(pairs)
+    return statement_outcomes(pairs, claimed, statements).unionByName(ledger_unmatched(ledger, claimed))
 
 
 def composite_key_match(residual: DataFrame, statements: DataFrame) -> DataFrame:

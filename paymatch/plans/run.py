@@ -84,8 +84,10 @@ class Reconciliation:
         """Outcome table with the statement row's file_name and row_no kept for tracing."""
         if not self.persist:
             return match.outcome_table(self.statements, self.ledger, self.tolerance)
-        stmt = self._keep(match.statement_outcomes(self.statements, self.ledger, self.tolerance), "statement_outcomes")
-        residual = self._keep(match.ledger_unmatched(self.ledger, stmt), "ledger_unmatched")
+        pairs = self._keep(match.pair_with_ledger(self.statements, self.ledger, self.tolerance), "pairs")
+        claimed = self._keep(match.claims(pairs), "claims")
+        stmt = self._keep(match.statement_outcomes(pairs, claimed, self.statements), "statement_outcomes")
+        residual = self._keep(match.ledger_unmatched(self.ledger, claimed), "ledger_unmatched")
         return stmt.unionByName(residual)
 
     def outcome_columns(self) -> DataFrame:
