@@ -188,8 +188,16 @@ def statement_rows(
 
 def statement_rows_from_staged(staged: DataFrame, partners: PartnerList, lookup: DataFrame) -> DataFrame:
     """Typed, repaired rows with dedup key from any statement rows in the staging layout."""
-    rows = statement_rows_unrepaired(staged, partners)
-    rows = backfill_from_gateway(rows, lookup)
+    return repaired_rows(statement_rows_unrepaired(staged, partners), lookup)
+
+
+def repaired_rows(unrepaired: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Gateway backfill, then the dedup key: the TELECEL receipt, else the reference.
+
+    The backfill reads ``unrepaired`` twice (rows that need the lookup and rows that
+    do not), so callers persist it first when it is expensive to compute.
+    """
+    rows = backfill_from_gateway(unrepaired, lookup)
     return rows.withColumn(
         "dedup_key",
         F.when(F.col("table_name") == F.lit("telecel_statement"), F.col("receipt")).otherwise(

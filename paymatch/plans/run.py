@@ -65,9 +65,16 @@ class Reconciliation:
     def gateway_lookup(self) -> DataFrame:
         return clean.gateway_lookup(self.ledger)
 
+    @cached_property
+    def statement_rows_unrepaired(self) -> DataFrame:
+        """Typed statement rows before gateway repair, parsed once (and written when the
+        run persists stages, since the repair step reads them twice)."""
+        staged = clean.staged_statements(self.inputs, self.tables)
+        return self._keep(clean.statement_rows_unrepaired(staged, self.partners), "statement_rows_unrepaired")
+
     @cached_property
     def statement_rows(self) -> DataFrame:
-        rows = clean.statement_rows(self.inputs, self.partners, self.gateway_lookup, self.tables)
+        rows = clean.repaired_rows(self.statement_rows_unrepaired, self.gateway_lookup)
         return self._keep_rows(rows, "statement_rows")
 
     @cached_property
