@@ -73,9 +73,6 @@ class PartnerList:
             expr = F.when(name.rlike(pattern), F.lit(p.source.upper())).otherwise(expr)
         return expr
 
-    def sources(self) -> list[str]:
-        return [p.source for p in self.partners]
-
 
 def _regex_escape(text: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
