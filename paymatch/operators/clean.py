@@ -121,47 +121,66 @@ def file_status_flags(staged: DataFrame) -> DataFrame:
     )
 
 
-def file_table(staged: DataFrame, partners: PartnerList) -> DataFrame:
+def typed_statement_rows(staged: DataFrame) -> DataFrame:
+    """Per-row typing of staged statement rows (reference, time, amount, normalized
+    status); whole-file rules and routing come later from :func:`with_file_defaults`."""
+    return staged.select(
+        F.coalesce(standardize_key(F.col("ref_raw")), reference_from_details(F.col("details"))).alias("reference"),
+        parse_timestamp(F.col("date_raw")).alias("txn_ts"),
+        parse_amount(F.col("amount_raw")).alias("amount"),
+        normalize_status(F.col("status_raw")).alias("status_norm"),
+        F.col("status_forced"),
+        F.col("merchant_ref"),
+        F.col("payer_mobile"),
+        standardize_key(F.col("gateway_raw")).alias("gateway_ref"),
+        standardize_key(F.col("receipt_raw")).alias("receipt"),
+        F.col("table_name"),
+        F.col("file_name"),
+        F.col("row_no"),
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    )
+
+
+def file_table(typed: DataFrame, partners: PartnerList) -> DataFrame:
     """One row per statement file: its partner, priority and whether any row has a
     status. Routing depends only on the file name, so it is evaluated once per file
     here rather than once per row."""
-    flags = file_status_flags(staged).select("file_name", "has_status")
+    flags = typed.groupBy("file_name").agg(F.max(F.col("status_norm").isNotNull()).alias("has_status"))
     source = partners.route(F.col("file_name"))
     return flags.select(
         "file_name", "has_status", source.alias("source"), partners.priority_of(source).alias("priority")
     )
 
 
-def statement_rows_unrepaired(staged: DataFrame, partners: PartnerList) -> DataFrame:
-    """Typed statement rows with routing, priority and whole-file default status.
-
-    A file whose status is null in every row reports success throughout; files
-    with any status keep theirs, nulls included.
-    """
-    with_file = staged.join(file_table(staged, partners), "file_name", "left")
-    status = normalize_status(F.col("status_raw"))
+def with_file_defaults(typed: DataFrame, partners: PartnerList) -> DataFrame:
+    """Route each row's file and apply the whole-file default: a file whose status is
+    null in every row reports success throughout; files with any status keep theirs,
+    nulls included."""
+    with_file = typed.join(file_table(typed, partners), "file_name", "left")
+    default = F.col("status_forced") | ~F.coalesce(F.col("has_status"), F.lit(False))
     return with_file.select(
         "source",
         "priority",
-        F.coalesce(standardize_key(F.col("ref_raw")), reference_from_details(F.col("details"))).alias(
-            "reference"
-        ),
-        parse_timestamp(F.col("date_raw")).alias("txn_ts"),
-        parse_amount(F.col("amount_raw")).alias("amount"),
-        F.when(F.col("status_forced") | ~F.coalesce(F.col("has_status"), F.lit(False)), F.lit("SUCCESS"))
-        .otherwise(status)
-        .alias("status"),
-        F.col("merchant_ref"),
-        F.col("payer_mobile"),
-        standardize_key(F.col("gateway_raw")).alias("gateway_ref"),
-        standardize_key(F.col("receipt_raw")).alias("receipt"),
-        F.col("table_name"),
-        F.col("file_name"),
-        F.col("row_no"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        "reference",
+        "txn_ts",
+        "amount",
+        F.when(default, F.lit("SUCCESS")).otherwise(F.col("status_norm")).alias("status"),
+        "merchant_ref",
+        "payer_mobile",
+        "gateway_ref",
+        "receipt",
+        "table_name",
+        "file_name",
+        "row_no",
+        "loaded_at",
     )
 
 
+def statement_rows_unrepaired(staged: DataFrame, partners: PartnerList) -> DataFrame:
+    """Typed statement rows with routing, priority and whole-file default status."""
+    return with_file_defaults(typed_statement_rows(staged), partners)
+
+
 def backfill_from_gateway(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fill a missing reference from the ledger's gateway lookup; never overwrite.
 

@@ -31,6 +31,7 @@ class Reconciliation:
         persist: bool = True,
         inputs: Inputs | None = None,
         keep_rows: bool = False,
+        typed_rows: tuple[DataFrame, DataFrame] | None = None,
     ):
         apply_recommended_conf(spark)
         self.spark = spark
@@ -41,6 +42,9 @@ class Reconciliation:
         # Typed rows before deduplication are written once when several outputs
         # (cleaned table, duplicates, rejected rows, summaries) read them.
         self.keep_rows = keep_rows
+        # Already typed (ledger rows, statement rows before whole-file rules), for
+        # callers that keep typed rows between runs instead of raw rows.
+        self.typed_rows = typed_rows
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return write_and_reload(df, name) if self.persist else df
@@ -54,6 +58,8 @@ class Reconciliation:
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
+        if self.typed_rows is not None:
+            return self.typed_rows[0]
         return self._keep_rows(clean.ledger_rows(self.inputs.ledger()), "ledger_rows")
 
     @cached_property
@@ -69,8 +75,11 @@ class Reconciliation:
     def statement_rows_unrepaired(self) -> DataFrame:
         """Typed statement rows before gateway repair, parsed once (and written when the
         run persists stages, since the repair step reads them twice)."""
-        staged = clean.staged_statements(self.inputs, self.tables)
-        return self._keep(clean.statement_rows_unrepaired(staged, self.partners), "statement_rows_unrepaired")
+        if self.typed_rows is not None:
+            typed = self.typed_rows[1]
+        else:
+            typed = clean.typed_statement_rows(clean.staged_statements(self.inputs, self.tables))
+        return self._keep(clean.with_file_defaults(typed, self.partners), "statement_rows_unrepaired")
 
     @cached_property
     def statement_rows(self) -> DataFrame:
