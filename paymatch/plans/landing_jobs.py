@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.functions.normalize import normalize_token
-from paymatch.operators import clean, quality, schema_match
+from paymatch.operators import clean, match, quality, reports, schema_match
 from paymatch.plans.run import Reconciliation
 from paymatch.sources.landing import LandingScan
 from paymatch.sources.routing import LEDGER, UNKNOWN, PartnerList
@@ -295,8 +295,6 @@ def reconcile_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Full run from the raw landing files: route, detect layouts, parse, map headers,
     clean, reconcile the partner files against the ledger files, and report payments
     and money per partner and outcome."""
-    from paymatch.operators import match, reports
-
     s = scan(spark, folder)
     rows = write_and_reload(landing_rows(s), "landing_rows")
     ledger = write_and_reload(clean.clean_ledger_rows(clean.ledger_rows(landing_ledger(rows))), "landing_clean_ledger")
