@@ -376,3 +376,22 @@ def repeat_payments(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Per partner and statement day, reported money against matched ledger money."""
     return reports.settlement_variance(Reconciliation(spark, folder).outcomes)
+
+
+def statement_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement rows no ledger row was left to match (amount mismatches excluded), on
+    the statement's own fields; rows blank in every data column are dropped."""
+    rows = results.statement_view(Reconciliation(spark, folder).outcomes, (match.STATEMENT_UNMATCHED,))
+    return rows.select("reference", "txn_ts", "amount", "status", "source")
+
+
+def composite_key_residual(spark: SparkSession, folder: str) -> DataFrame:
+    """Unclaimed ledger rows left after removing those the composite (amount, payer
+    mobile) match pairs one-to-one with an AHAN statement row."""
+    run = Reconciliation(spark, folder)
+    residual = results.ledger_residual(run.outcomes)
+    ahan = run.statements.where(F.col("source") == "AHAN")
+    matched = match.composite_key_match(residual, ahan).where(F.col("match") == "matched")
+    return residual.join(
+        matched.select(F.col("ledger_reference").alias("reference")), "reference", "left_anti"
+    )

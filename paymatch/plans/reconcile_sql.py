@@ -489,3 +489,14 @@ SELECT source, CAST(statement_ts AS DATE) AS day, count(*) AS statement_rows,
             - COALESCE(sum(ledger_amount) FILTER (WHERE outcome IN ('reconciled', 'status_conflict')), 0)
             AS DECIMAL(38,4)) AS variance
 FROM outcomes WHERE outcome <> 'ledger_unmatched' GROUP BY ALL"""
+
+STATEMENT_UNMATCHED_SQL = _WITH_VIEWS + """
+SELECT reference, txn_ts, amount, status, source FROM sv WHERE outcome = 'statement_unmatched'"""
+
+COMPOSITE_KEY_RESIDUAL_SQL = _WITH_VIEWS + """,
+lk AS (SELECT amount, payer_mobile, count(*) AS n, min(reference) AS ref FROM residual
+       WHERE amount IS NOT NULL AND payer_mobile IS NOT NULL GROUP BY ALL),
+sk AS (SELECT amount, payer_mobile, count(*) AS n FROM clean_statements
+       WHERE source = 'AHAN' AND amount IS NOT NULL AND payer_mobile IS NOT NULL GROUP BY ALL),
+matched AS (SELECT lk.ref FROM lk JOIN sk USING (amount, payer_mobile) WHERE lk.n = 1 AND sk.n = 1)
+SELECT * FROM residual WHERE reference NOT IN (SELECT ref FROM matched)"""

@@ -52,6 +52,8 @@ CASES = [
     (jobs.top_unmatched_merchants, sql.TOP_UNMATCHED_SQL),
     (jobs.repeat_payments, sql.REPEAT_PAYMENTS_SQL),
     (jobs.settlement_variance, sql.SETTLEMENT_VARIANCE_SQL),
+    (jobs.statement_unmatched, sql.STATEMENT_UNMATCHED_SQL),
+    (jobs.composite_key_residual, sql.COMPOSITE_KEY_RESIDUAL_SQL),
 ]
 
 
