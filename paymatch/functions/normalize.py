@@ -46,7 +46,7 @@ def standardize_key(c: Column) -> Column:
     t = strip_space(c.cast("string"))
     return (
         F.when(t.isNull() | F.lower(t).isin(*NULL_TOKENS), F.lit(None).cast("string"))
-        .when(t.rlike(r"^[0-9]+\.0+$"), F.regexp_extract(t, r"^([0-9]+)\.", 1))
+        .when(t.contains(".") & t.rlike(r"^[0-9]+\.0+$"), F.substring_index(t, ".", 1))
         .otherwise(t)
     )
 
