@@ -23,3 +23,98 @@ SELECT file_name,
             WHEN n_semi = n THEN ';' ELSE '|' END AS delimiter,
        CAST(n AS INTEGER) AS n_delim
 FROM best"""
+
+# Canonical field labels (as tokens) and ordered header rules, as in header mapping.
+_LABELS = (
+    ("reference", "paymentreferenceno"), ("date", "transactiondate"), ("amount", "transactedamount"),
+    ("status", "status"), ("merchant", "merchantrefcode"), ("mobile", "payermobile"),
+)
+_RULES = (
+    ("reference", ("reference", "rrn")), ("date", ("date",)), ("amount", ("amount", "amt")),
+    ("status", ("status", "state", "responsecode")), ("merchant", ("merchant", "refcode")),
+    ("mobile", ("mobile", "msisdn", "payer", "phonenumber")),
+)
+
+
+def _lcs(a: str, label: str) -> str:
+    n = len(label)
+    return (
+        f"(list_reduce(range(1, length({a}) + 1), lambda prev, i: list_reduce(range(1, {n + 1}), "
+        f"lambda cur, j: list_append(cur, CASE WHEN substr({a}, i::INTEGER, 1) = substr('{label}', j::INTEGER, 1) "
+        f"THEN prev[j] + 1 ELSE greatest(prev[j + 1], cur[j]) END), [0]), list_resize([0], {n + 1}, 0)))[{n + 1}]"
+    )
+
+
+def _score(a: str, label: str) -> str:
+    return f"(CASE WHEN length({a}) + {len(label)} = 0 THEN 0.0 ELSE 200.0 * {_lcs(a, label)} / (length({a}) + {len(label)}) END)"
+
+
+_RULE_FIELD = "CASE " + " ".join(
+    f"WHEN {' OR '.join(f'contains(token, {chr(39)}{p}{chr(39)})' for p in pats)} THEN '{f}'" for f, pats in _RULES
+) + " END"
+_BEST = "greatest(" + ", ".join(f"s_{f}" for f, _ in _LABELS) + ")"
+_FUZZY_FIELD = "CASE WHEN " + _BEST + " >= 80 THEN CASE " + " ".join(
+    f"WHEN s_{f} = {_BEST} THEN '{f}'" for f, _ in _LABELS
+) + " END END"
+
+# Field each distinct header text maps to by the rules, else by a fuzzy score of 80+.
+_HEADER_FIELDS = f"""
+tokens AS (SELECT DISTINCT h, regexp_replace(lower(coalesce(h, '')), '[^a-z0-9]', '', 'g') AS token FROM cells),
+scored AS (SELECT h, token, {", ".join(f"{_score('token', lab)} AS s_{f}" for f, lab in _LABELS)} FROM tokens),
+fields AS (SELECT h, coalesce({_RULE_FIELD}, {_FUZZY_FIELD}) AS field FROM scored)"""
+
+_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+HEADER_ROW_DETECTION_SQL = f"""
+WITH delims AS ({DELIMITER_DETECTION_SQL}),
+lines AS (
+  SELECT l.file_name, l.line_no,
+         CASE WHEN l.line_no = 1 THEN regexp_replace(l.line, '^' || chr(65279), '') ELSE l.line END AS text, d.delimiter
+  FROM landing_lines l JOIN delims d USING (file_name) WHERE l.line_no <= 50),
+cand AS (
+  SELECT file_name, line_no, text,
+         contains(lower(text), 'receipt no.') AND contains(lower(text), 'completion time') AS receipt,
+         list_transform(string_split(text, delimiter), lambda c: {_TRIM.format(x='c')}) AS cs
+  FROM lines WHERE {_TRIM.format(x='text')} <> ''),
+cells AS (SELECT file_name, line_no, unnest(cs) AS h FROM cand),{_HEADER_FIELDS},
+line_scores AS (
+  SELECT c.file_name, c.line_no, count(DISTINCT f.field) AS score FROM cells c JOIN fields f USING (h)
+  GROUP BY c.file_name, c.line_no),
+ranked AS (
+  SELECT c.file_name, c.line_no, c.receipt, COALESCE(s.score, 0) AS score,
+         len(list_filter(c.cs, lambda x: x <> '')) AS nonempty
+  FROM cand c LEFT JOIN line_scores s USING (file_name, line_no)),
+best AS (
+  SELECT file_name, line_no, score, nonempty FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, nonempty DESC, line_no) AS rn
+    FROM ranked WHERE nonempty >= 2) WHERE rn = 1),
+chosen AS (
+  SELECT d.file_name,
+         COALESCE((SELECT min(line_no) FROM ranked r WHERE r.file_name = d.file_name AND r.receipt),
+                  (SELECT b.line_no FROM best b WHERE b.file_name = d.file_name AND (b.score >= 2 OR b.nonempty >= 5)),
+                  1) AS line_no
+  FROM delims d)
+SELECT c.file_name, CAST(c.line_no - 1 AS INTEGER) AS header_row, CAST(COALESCE(r.score, 0) AS INTEGER) AS score
+FROM chosen c LEFT JOIN ranked r USING (file_name, line_no)"""
+
+SHEET_HEADER_DETECTION_SQL = f"""
+WITH rows AS (
+  SELECT file_name, sheet_name, row_no, list_filter(cells, lambda c: c IS NOT NULL) AS vs
+  FROM workbook_rows WHERE row_no <= 25),
+cand AS (SELECT * FROM rows WHERE len(vs) > 0),
+cells AS (SELECT file_name, sheet_name, row_no, unnest(vs) AS h FROM cand),{_HEADER_FIELDS},
+row_scores AS (
+  SELECT c.file_name, c.sheet_name, c.row_no, count(DISTINCT f.field) AS score FROM cells c JOIN fields f USING (h)
+  GROUP BY ALL),
+ranked AS (
+  SELECT c.file_name, c.sheet_name, c.row_no, COALESCE(s.score, 0) AS score,
+         len(list_filter(c.vs, lambda x: {_TRIM.format(x='x')} <> '')) AS nonblank
+  FROM cand c LEFT JOIN row_scores s USING (file_name, sheet_name, row_no)),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, sheet_name
+                                              ORDER BY score DESC, nonblank DESC, row_no) AS rn FROM ranked)
+  WHERE rn = 1),
+sheets AS (SELECT DISTINCT file_name, sheet_name FROM workbook_rows)
+SELECT s.file_name, s.sheet_name,
+       CAST(CASE WHEN b.score >= 2 OR b.nonblank >= 5 THEN b.row_no - 1 ELSE 0 END AS INTEGER) AS header_row
+FROM sheets s LEFT JOIN best b USING (file_name, sheet_name)"""

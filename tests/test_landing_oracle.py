@@ -14,3 +14,15 @@ from tests.conftest import duck_for
 def test_delimiter_detection_matches_sql(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(jobs.delimiter_detection(spark, folder), duck_for(folder), sql.DELIMITER_DETECTION_SQL)
+
+
+@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf_small", "sf_mid"])
+def test_header_row_detection_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same(jobs.header_row_detection(spark, folder), duck_for(folder), sql.HEADER_ROW_DETECTION_SQL)
+
+
+@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf_small", "sf_mid"])
+def test_sheet_header_detection_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same(jobs.sheet_header_detection(spark, folder), duck_for(folder), sql.SHEET_HEADER_DETECTION_SQL)
