@@ -118,3 +118,91 @@ sheets AS (SELECT DISTINCT file_name, sheet_name FROM workbook_rows)
 SELECT s.file_name, s.sheet_name,
        CAST(CASE WHEN b.score >= 2 OR b.nonblank >= 5 THEN b.row_no - 1 ELSE 0 END AS INTEGER) AS header_row
 FROM sheets s LEFT JOIN best b USING (file_name, sheet_name)"""
+
+
+def _cells(text: str, delim: str) -> str:
+    """Quote-aware cells of a line. The delimiter is put in front of the line so that
+    every cell is one match: a delimiter followed by a double-quoted cell (quotes
+    doubled inside) or an unquoted cell."""
+    parts = []
+    for d, esc in (("\t", r"\t"), (",", ","), (";", ";"), ("|", r"\|")):
+        pattern = f'{esc}("(?:[^"]|"")*"|[^{esc}"]*)'
+        parts.append(f"WHEN {delim} = {_lit(d)} THEN regexp_extract_all({_lit(d)} || {text}, '{pattern}', 1)")
+    return "(CASE " + " ".join(parts) + " END)"
+
+
+def _lit(d: str) -> str:
+    return "chr(9)" if d == "\t" else f"'{d}'"
+
+
+def _unquote(c: str) -> str:
+    return f"""(CASE WHEN regexp_full_match({c}, '(?s)".*"') THEN replace(substr({c}, 2, length({c}) - 2), '""', '"') ELSE {c} END)"""
+
+
+_LAYOUT = f"""
+delims AS ({DELIMITER_DETECTION_SQL}),
+heads AS ({HEADER_ROW_DETECTION_SQL}),
+lines AS (
+  SELECT l.file_name, l.line_no, l.line,
+         CASE WHEN l.line_no = 1 THEN regexp_replace(l.line, '^' || chr(65279), '') ELSE l.line END AS text,
+         d.delimiter, h.header_row
+  FROM landing_lines l JOIN delims d USING (file_name) JOIN heads h USING (file_name)),
+header_split AS (
+  SELECT file_name, {_cells('text', 'delimiter')} AS cs FROM lines WHERE line_no = header_row + 1),
+header_cells AS (
+  SELECT file_name, CAST(i - 1 AS INTEGER) AS position,
+         replace({_TRIM.format(x=_unquote('cs[i]'))}, chr(65279), '') AS header
+  FROM (SELECT file_name, cs, generate_subscripts(cs, 1) AS i FROM header_split)),
+named AS (
+  SELECT file_name, position,
+         CASE WHEN row_number() OVER (PARTITION BY file_name, header ORDER BY position) > 1
+              THEN header || '.' || CAST(row_number() OVER (PARTITION BY file_name, header ORDER BY position) - 1 AS VARCHAR)
+              ELSE header END AS header
+  FROM header_cells),
+n_head AS (SELECT file_name, count(*) AS n_header FROM header_cells GROUP BY file_name),
+data AS (
+  SELECT l.file_name, l.line_no, l.line, {_cells('l.text', 'l.delimiter')} AS cells, n.n_header
+  FROM lines l JOIN n_head n USING (file_name)
+  WHERE l.line_no > l.header_row + 1 AND {_TRIM.format(x='l.text')} <> '')
+"""
+
+MALFORMED_ROW_QUARANTINE_SQL = f"""WITH {_LAYOUT}
+SELECT file_name, line_no, CAST(len(cells) AS INTEGER) AS n_cells, CAST(n_header AS INTEGER) AS n_header, line
+FROM data WHERE len(cells) > n_header"""
+
+DELIMITED_SCAN_SQL = f"""WITH {_LAYOUT}
+SELECT d.file_name, d.line_no, n.position, n.header,
+       CASE WHEN n.position < len(d.cells) THEN {_unquote('d.cells[n.position + 1]')} END AS value
+FROM data d JOIN named n USING (file_name)
+WHERE len(d.cells) <= d.n_header"""
+
+_SHEET_HEADERS = f"""
+sheet_heads AS ({SHEET_HEADER_DETECTION_SQL}),
+sheet_header_cells AS (
+  SELECT w.file_name, CAST(i - 1 AS INTEGER) AS position,
+         replace({_TRIM.format(x='w.cells[i]')}, chr(65279), '') AS header
+  FROM (SELECT w.*, generate_subscripts(w.cells, 1) AS i FROM workbook_rows w) w
+  JOIN sheet_heads h ON h.file_name = w.file_name AND h.sheet_name = w.sheet_name
+  WHERE w.sheet_index = 0 AND lower(w.file_name) LIKE '%.xlsx' AND w.row_no = h.header_row + 1
+    AND w.cells[i] IS NOT NULL AND {_TRIM.format(x='w.cells[i]')} <> '')"""
+
+_CATALOGUE = f"""WITH {_LAYOUT.rstrip()},{_SHEET_HEADERS},
+catalogue AS (SELECT file_name, position, header FROM header_cells
+              UNION ALL SELECT file_name, position, header FROM sheet_header_cells)
+"""
+
+HEADER_CATALOGUE_SQL = _CATALOGUE + "SELECT * FROM catalogue"
+
+NORMALIZE_TOKENS_SQL = _CATALOGUE + """
+SELECT DISTINCT header, regexp_replace(lower(header), '[^a-z0-9]', '', 'g') AS token FROM catalogue"""
+
+_CATALOGUE_FIELDS = _CATALOGUE + f""",
+tokens AS (SELECT DISTINCT header, regexp_replace(lower(coalesce(header, '')), '[^a-z0-9]', '', 'g') AS token
+           FROM catalogue),
+scored AS (SELECT header, token, {", ".join(f"{_score('token', lab)} AS s_{f}" for f, lab in _LABELS)} FROM tokens)
+"""
+
+HEADER_RULE_MATCH_SQL = _CATALOGUE_FIELDS + f"SELECT header, {_RULE_FIELD} AS field FROM scored"
+
+HEADER_FUZZY_MATCH_SQL = _CATALOGUE_FIELDS + f"""
+SELECT header, {_FUZZY_FIELD} AS field, CAST({_BEST} AS DOUBLE) AS best_score FROM scored"""
