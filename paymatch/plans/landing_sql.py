@@ -206,3 +206,20 @@ HEADER_RULE_MATCH_SQL = _CATALOGUE_FIELDS + f"SELECT header, {_RULE_FIELD} AS fi
 
 HEADER_FUZZY_MATCH_SQL = _CATALOGUE_FIELDS + f"""
 SELECT header, {_FUZZY_FIELD} AS field, CAST({_BEST} AS DOUBLE) AS best_score FROM scored"""
+
+_LABEL_SCORE = "CASE field " + " ".join(f"WHEN '{f}' THEN s_{f}" for f, _ in _LABELS) + " END"
+_LABEL_TOKEN = "CASE field " + " ".join(f"WHEN '{f}' THEN '{lab}'" for f, lab in _LABELS) + " END"
+
+SCHEMA_MAPPING_SQL = _CATALOGUE_FIELDS + f""",
+fielded AS (SELECT c.file_name, c.position, c.header, s.*, {_RULE_FIELD} AS rule_field, {_FUZZY_FIELD} AS fuzzy_field
+            FROM catalogue c JOIN scored s USING (header)),
+rule_c AS (SELECT *, rule_field AS field FROM fielded WHERE rule_field IS NOT NULL),
+fuzzy_c AS (SELECT *, fuzzy_field AS field FROM fielded f
+            WHERE rule_field IS NULL AND fuzzy_field IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM rule_c r WHERE r.file_name = f.file_name AND r.field = f.fuzzy_field)),
+cand AS (SELECT *, {_LABEL_SCORE} AS label_score, token = {_LABEL_TOKEN} AS exact
+         FROM (SELECT * FROM rule_c UNION ALL SELECT * FROM fuzzy_c))
+SELECT file_name, field, header, CAST(position AS INTEGER) AS position FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, field
+                               ORDER BY label_score DESC, CASE WHEN exact THEN -position ELSE position END) AS rn
+  FROM cand) WHERE rn = 1"""

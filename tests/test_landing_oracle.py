@@ -56,3 +56,9 @@ def test_text_scan_matches_sql(spark, request, folder_fixture, job, query):
 def test_header_queries_match_sql(spark, request, folder_fixture, job, query):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(job(spark, folder), duck_for(folder), query)
+
+
+@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf_small"])
+def test_schema_mapping_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same(jobs.schema_mapping(spark, folder), duck_for(folder), sql.SCHEMA_MAPPING_SQL)
