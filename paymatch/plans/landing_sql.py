@@ -223,3 +223,28 @@ SELECT file_name, field, header, CAST(position AS INTEGER) AS position FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name, field
                                ORDER BY label_score DESC, CASE WHEN exact THEN -position ELSE position END) AS rn
   FROM cand) WHERE rn = 1"""
+
+WORKBOOK_SCAN_SQL = f"""
+WITH sheet_heads AS ({SHEET_HEADER_DETECTION_SQL}),
+first_rows AS (
+  SELECT w.*, h.header_row FROM workbook_rows w JOIN sheet_heads h USING (file_name, sheet_name)
+  WHERE w.sheet_index = 0 AND lower(w.file_name) LIKE '%.xlsx'),
+hdr AS (SELECT file_name, cells AS hcells FROM first_rows WHERE row_no = header_row + 1),
+data AS (SELECT file_name, row_no, cells FROM first_rows
+         WHERE row_no > header_row + 1 AND len(list_filter(cells, lambda c: c IS NOT NULL)) > 0),
+cell_rows AS (
+  SELECT file_name, row_no, CAST(i - 1 AS INTEGER) AS position, cells[i] AS value
+  FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM data) WHERE cells[i] IS NOT NULL),
+positions AS (SELECT file_name, unnest(range(0, max(position) + 1)) AS position FROM cell_rows GROUP BY file_name),
+raw_names AS (
+  SELECT p.file_name, CAST(p.position AS INTEGER) AS position,
+         CASE WHEN h.hcells[p.position + 1] IS NULL THEN 'Unnamed: ' || CAST(p.position AS VARCHAR)
+              ELSE {_TRIM.format(x='h.hcells[p.position + 1]')} END AS header
+  FROM positions p LEFT JOIN hdr h USING (file_name)),
+names AS (
+  SELECT file_name, position,
+         CASE WHEN row_number() OVER (PARTITION BY file_name, header ORDER BY position) > 1
+              THEN header || '.' || CAST(row_number() OVER (PARTITION BY file_name, header ORDER BY position) - 1 AS VARCHAR)
+              ELSE header END AS header
+  FROM raw_names)
+SELECT c.file_name, c.row_no, c.position, n.header, c.value FROM cell_rows c JOIN names n USING (file_name, position)"""

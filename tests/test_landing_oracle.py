@@ -62,3 +62,9 @@ def test_header_queries_match_sql(spark, request, folder_fixture, job, query):
 def test_schema_mapping_matches_sql(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(jobs.schema_mapping(spark, folder), duck_for(folder), sql.SCHEMA_MAPPING_SQL)
+
+
+@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf_small", "sf_mid"])
+def test_workbook_scan_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same(jobs.workbook_scan(spark, folder), duck_for(folder), sql.WORKBOOK_SCAN_SQL)
