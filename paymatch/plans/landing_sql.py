@@ -248,3 +248,19 @@ names AS (
               ELSE header END AS header
   FROM raw_names)
 SELECT c.file_name, c.row_no, c.position, n.header, c.value FROM cell_rows c JOIN names n USING (file_name, position)"""
+
+CANONICAL_PROJECTION_SQL = f"""
+WITH cells AS (
+  SELECT file_name, line_no AS row_no, position, header, value FROM ({DELIMITED_SCAN_SQL})
+  UNION ALL SELECT file_name, row_no, position, header, value FROM ({WORKBOOK_SCAN_SQL})),
+mapping AS (SELECT file_name, position, field FROM ({SCHEMA_MAPPING_SQL}))
+SELECT file_name, row_no,
+       max(value) FILTER (WHERE field = 'reference') AS reference,
+       max(value) FILTER (WHERE field = 'date') AS txn_date,
+       max(value) FILTER (WHERE field = 'amount') AS amount,
+       max(value) FILTER (WHERE field = 'status') AS status,
+       max(value) FILTER (WHERE field = 'merchant') AS merchant_ref,
+       max(value) FILTER (WHERE field = 'mobile') AS payer_mobile,
+       list(header || '=' || coalesce(value, '') ORDER BY position) AS raw
+FROM cells LEFT JOIN mapping USING (file_name, position)
+GROUP BY file_name, row_no"""
