@@ -264,3 +264,44 @@ SELECT file_name, row_no,
        list(header || '=' || coalesce(value, '') ORDER BY position) AS raw
 FROM cells LEFT JOIN mapping USING (file_name, position)
 GROUP BY file_name, row_no"""
+
+# Named columns each partner supplies for a field (NULL: always supplied).
+_SUPPLIES = (
+    ("LEDGER", "amount", "Posted To Provider Amount"),
+    ("MTN", "reference", "External id"), ("MTN", "date", "Date"), ("MTN", "amount", "Amount"),
+    ("DD", "reference", "External id"), ("DD", "date", "Date"), ("DD", "amount", "Amount"),
+    ("PPT", "reference", "Merchant Ref.Code"), ("PPT", "reference", "Merchant Ref Code"),
+    ("PPT", "amount", "Invoice Amount"), ("PPT", "status", None),
+    ("WESTOM", "reference", "MERCHANT_REFERENCE_CODE"), ("EP", "reference", "MERCHANT_REFERENCE_CODE"),
+    ("TELECEL", "reference", "Details"), ("TELECEL", "date", "Completion Time"), ("TELECEL", "amount", "Paid In"),
+)
+_FIELDS_LIST = "[" + ", ".join(f"'{f}'" for f, _ in _LABELS) + "]"
+_SUPPLY_ROWS = ", ".join(f"('{r}', '{f}', {('NULL' if a is None else repr(a))})" for r, f, a in _SUPPLIES)
+_ROUTE_SQL = (
+    "COALESCE((SELECT upper(p.source) FROM partners p WHERE p.file_token IS NOT NULL AND "
+    "regexp_matches(lower(file_name), '(^|[^a-z])' || lower(p.file_token) || '($|[^a-z])') "
+    "ORDER BY p.route_order LIMIT 1), 'UNKNOWN')"
+)
+
+SCHEMA_DIAGNOSTICS_SQL = _CATALOGUE + f""",
+mapping AS (SELECT file_name, field, header FROM ({SCHEMA_MAPPING_SQL})),
+files AS (SELECT file_name, list(header ORDER BY position) AS headers FROM catalogue GROUP BY file_name),
+routed AS (SELECT file_name, {_ROUTE_SQL} AS r FROM files),
+roles AS (SELECT file_name, CASE WHEN r = 'UNKNOWN' AND contains(lower(file_name), 'ledger') THEN 'LEDGER' ELSE r END AS role
+          FROM routed),
+supplies AS (SELECT * FROM (VALUES {_SUPPLY_ROWS}) v(role, field, alias)),
+found AS (
+  SELECT DISTINCT c.file_name, s.field FROM catalogue c JOIN roles r USING (file_name)
+  JOIN supplies s ON s.role = r.role AND s.alias IS NOT NULL
+   AND (lower({_TRIM.format(x='c.header')}) = lower(s.alias)
+        OR (s.alias IN ('Date', 'Amount') AND regexp_full_match(lower({_TRIM.format(x='c.header')}), lower(s.alias) || '\\.[0-9]+')))
+  UNION
+  SELECT r.file_name, s.field FROM roles r JOIN supplies s ON s.role = r.role AND s.alias IS NULL),
+supplied AS (SELECT file_name, list(field) AS fs FROM found GROUP BY file_name),
+mapped AS (SELECT file_name, list_sort(list(field || '=' || header)) AS mapped, list(field) AS fields
+           FROM mapping GROUP BY file_name)
+SELECT f.file_name, f.headers, COALESCE(m.mapped, []) AS mapped,
+       list_filter({_FIELDS_LIST}, lambda x: NOT list_contains(COALESCE(m.fields, []), x)) AS missing_before,
+       list_filter({_FIELDS_LIST}, lambda x: NOT list_contains(COALESCE(m.fields, []), x)
+                                           AND NOT list_contains(COALESCE(s.fs, []), x)) AS missing_after
+FROM files f LEFT JOIN mapped m USING (file_name) LEFT JOIN supplied s USING (file_name)"""

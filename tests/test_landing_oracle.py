@@ -74,3 +74,9 @@ def test_workbook_scan_matches_sql(spark, request, folder_fixture):
 def test_canonical_projection_matches_sql(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(jobs.canonical_projection(spark, folder), duck_for(folder), sql.CANONICAL_PROJECTION_SQL)
+
+
+@pytest.mark.parametrize("folder_fixture", ["odd_dir", "sf_small"])
+def test_schema_diagnostics_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same(jobs.schema_diagnostics(spark, folder), duck_for(folder), sql.SCHEMA_DIAGNOSTICS_SQL)
