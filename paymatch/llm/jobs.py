@@ -5,11 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.llm.license_scan import notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates
+from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.tables import read
+from paymatch.llm.topk_search import top_k
+from paymatch.sources.tables import write_and_reload
+
+SHARDS = 24
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component and kept flag of every document, linking texts of similarity 0.85 or more."""
     found = near_duplicates(read(spark, folder, "documents"), percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in a random order over 24 written shards of equal row counts."""
+    records = read(spark, folder, "documents")
+    shards = write_and_reload(shuffle_into_shards(records, SHARDS), "shards", ["shard"])
+    return shards.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, over all others."""
+    vectors = read(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents, by line."""
+    return scan_licenses(read(spark, folder, "documents"), notice_templates(spark))
