@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates
+from paymatch.llm.quality import score_quality, train_quality
 from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.tables import read
 from paymatch.llm.topk_search import top_k
 from paymatch.sources.tables import write_and_reload
 
 SHARDS = 24
+# Documents below this quality score are rejected.
+KEEP_SCORE = 0.3
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +49,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, by line."""
     return scan_licenses(read(spark, folder, "documents"), notice_templates(spark))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    documents = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").where(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(documents, train_quality(documents, labels), ["doc_id"])
+    return scored.select(
+        "doc_id",
+        F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of those with one."""
+    documents = read(spark, folder, "documents")
+    found = predict_language(documents, train_language_id(documents.where(_remainder(4) != 2)), ["doc_id"])
+    return found.select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
