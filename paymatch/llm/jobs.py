@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates
 from paymatch.llm.quality import score_quality, train_quality
 from paymatch.llm.sharding import shuffle_into_shards
+from paymatch.llm.subword import encode_documents, read_vocabulary
 from paymatch.llm.tables import read
 from paymatch.llm.topk_search import top_k
 from paymatch.sources.tables import write_and_reload
@@ -73,3 +77,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     found = predict_language(documents, train_language_id(documents.where(_remainder(4) != 2)), ["doc_id"])
     return found.select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    found = extract_main_text(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return encode_documents(read(spark, folder, "documents"), read_vocabulary(vocabulary_path()))
+
+
+def vocabulary_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
