@@ -12,6 +12,7 @@ from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates
 from paymatch.llm.quality import score_quality, train_quality
+from paymatch.llm.repeated_text import remove_repeated_text
 from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.subword import encode_documents, read_vocabulary
 from paymatch.llm.tables import read
@@ -93,3 +94,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_path() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the hash of what remains."""
+    found = remove_repeated_text(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
