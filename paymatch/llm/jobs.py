@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
@@ -100,3 +101,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and the hash of what remains."""
     found = remove_repeated_text(read(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in documents, one row for each document and passage."""
+    found = find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "cosine", "ordered_share")

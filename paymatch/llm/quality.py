@@ -95,12 +95,12 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text"):
-            found, starts = _features(batch.column("text"))
+        for batch in slices(whole, "_text"):
+            found, starts = _features(batch.column("_text"))
             sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
             total = GAIN * np.diff(sums[starts]) / np.maximum(np.diff(starts), 1) + weights[-1]
             scores = pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-            names = [c for c in batch.schema.names if c != "text"]
+            names = [c for c in batch.schema.names if c != "_text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), scores], [*names, "score"])
 
 
@@ -110,6 +110,6 @@ def score_quality(documents: DataFrame, weights: np.ndarray, keys: list[str]) ->
     The score is the dot product of the weights with the text's n-gram shares; a null or
     empty text has none and gets the score of the bias.
     """
-    rows = documents.select(*keys, "text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("text").schema)
+    rows = documents.select(*keys, F.col("text").alias("_text"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
     return rows.mapInArrow(partial(_score, weights=weights), f"{schema}, score double")

@@ -27,3 +27,24 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, columns: list[str], how: str
     slot = F.pmod(F.xxhash64(*columns), F.lit(KEY_SLOTS)).alias("_slot")
     used = keys.select(slot).distinct()
     return rows.withColumn("_slot", slot).join(F.broadcast(used), "_slot", how).drop("_slot")
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have one of the keys, joined with them, and rows that surely have none."""
+    names = ["_doc", "_key"]
+    rows = rows.withColumns({"_doc": F.col("doc_id").cast("long"), "_key": text_key(F.col("text"))})
+    keys = keys.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
+    same = F.col("r._doc").eqNullSafe(F.col("k._doc")) & (F.col("r._key") == F.col("k._key"))
+    joined = with_keys_in(rows, keys, names).alias("r").join(keys.alias("k"), same, how)
+    return joined.drop(*names), with_keys_in(rows, keys, names, "left_anti").drop(*names)
+
+
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of documents whose doc_id and text key are among ``keys``."""
+    return _join_keys(rows, keys, "left_semi")[0]
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of documents whose doc_id and text key are not among ``keys``."""
+    doubtful, clear = _join_keys(rows, keys, "left_anti")
+    return clear.unionByName(doubtful)
