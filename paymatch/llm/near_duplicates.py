@@ -8,7 +8,7 @@ prefix filtering, two sets that agree in ``needed`` of 128 must meet in the firs
 values of widespread passages out of the index, except for texts made of little else.
 
 Merging the posting lists skips work that cannot change the components: first every
-member is compared with the least member of its list only; then only members in
+member is compared with the most central member of its list only; then only members in
 different components so far are compared with each other. Pairs that pass the
 signature threshold are confirmed on their full shingle sets.
 """
@@ -194,26 +194,30 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         counts[slot] = n
     post = partial(_post, counts=counts, length=COORDINATES - needed_matches(percent) + 1)
     postings = sets.select("set_id", "n", "signature").mapInArrow(post, POSTING_SCHEMA)
-    lists = postings.groupBy("posting").agg(
-        F.count("*").alias("members"),
-        F.min("set_id").alias("least_id"),
-        *(F.min_by(c, "set_id").alias(f"least_{c}") for c in ("n", "bits0", "bits1")),
-    )
-    shared = write_and_reload(postings.join(lists.where("members > 1").drop("members"), "posting"), "shared-postings")
-
-    to_least = shared.where("set_id <> least_id").where(_may_match("", "least_", percent))
-    links = _links(to_least.select(F.col("least_id").alias("a"), F.col("set_id").alias("b")), documents, sets, percent)
+    lists = postings.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
+    shared = write_and_reload(postings.join(lists.select("posting"), "posting"), "shared-postings")
+
+    # Copies of one text share its values but have some of their own, so the original, if
+    # it is there, is in the most lists; it links its copies better than they do each other.
+    lists_of = shared.groupBy("set_id").agg(F.count("*").alias("lists"))
+    member = F.struct("lists", "set_id", "n", "bits0", "bits1")
+    centres = shared.join(lists_of, "set_id").groupBy("posting").agg(F.max(member).alias("c"))
+    centres = centres.select("posting", *(F.col(f"c.{c}").alias(f"centre_{c}") for c in ("set_id", "n", "bits0", "bits1")))
+    shared = write_and_reload(shared.join(centres, "posting"), "centred-postings")
+    to_centre = shared.where("set_id <> centre_set_id").where(_may_match("", "centre_", percent))
+    near = to_centre.select(F.least("set_id", "centre_set_id").alias("a"), F.greatest("set_id", "centre_set_id").alias("b"))
+    links = _links(near, documents, sets, percent)
     labels = connected_components(links)
 
-    # Of two members in different components, one at least is outside that of the least member.
+    # Of two members in different components, one at least is outside that of the centre.
     part = F.coalesce("component", "set_id")
     members = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", part).drop("component")
-    members = members.join(labels.toDF("least_id", "component"), "least_id", "left")
-    members = write_and_reload(members.withColumn("least_part", F.coalesce("component", "least_id")), "members")
-    outside = members.where("part <> least_part").select(
+    members = members.join(labels.toDF("centre_set_id", "component"), "centre_set_id", "left")
+    members = write_and_reload(members.withColumn("centre_part", F.coalesce("component", "centre_set_id")), "members")
+    outside = members.where("part <> centre_part").select(
         "posting", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "bits0", "bits1", "part"))
     )
-    across = members.where("set_id <> least_id").join(outside, "posting").where(
+    across = members.where("set_id <> centre_set_id").join(outside, "posting").where(
         (F.col("part") != F.col("other_part")) & _may_match("", "other_", percent)
     )
     across = across.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
