@@ -24,9 +24,10 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, columns: list[str], how: str
     Keys are hashed to a fixed number of slots and only the slots in use are broadcast,
     so the filter stays small on any data; it saves shuffling texts that a join would drop.
     """
-    slot = F.pmod(F.xxhash64(*columns), F.lit(KEY_SLOTS)).alias("_slot")
-    used = keys.select(slot).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(used), "_slot", how).drop("_slot")
+    slot = lambda names: F.pmod(F.xxhash64(*names), F.lit(KEY_SLOTS))
+    used = keys.select(slot(columns).alias("slot")).distinct()
+    found = slot([f"_rows.{c}" for c in columns]) == F.col("_used.slot")
+    return rows.alias("_rows").join(F.broadcast(used).alias("_used"), found, how)
 
 
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:

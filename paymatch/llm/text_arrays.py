@@ -108,7 +108,7 @@ def ngram_hashes(tokens: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.nda
     for k in range(n):
         inside = at + k < last
         part = np.zeros(len(tokens), np.uint64)
-        part[: len(tokens) - k] = tokens[k:]
+        part[: max(len(tokens) - k, 0)] = tokens[k:]
         total += np.where(inside, part * np.uint64((_BASE * (2 * k + 3)) & _MASK), np.uint64(0))
     first = np.repeat(bounds[:-1], counts)
     keep = (at + n <= last) | (at == first)
