@@ -8,15 +8,17 @@ same table; the period only bounds how many Spark jobs a backlog needs.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paymatch.operators import clean, incremental, match
 from paymatch.plans.run import Reconciliation
 from paymatch.session import new_table_path
-from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, Inputs
+from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, Inputs, read_parquet
 
 DEFAULT_PERIOD = "quarter"
 RESTART_COLUMNS = ["outcome", "source", "priority", "row_key", "reference", "statement_amount", "ledger_amount"]
@@ -28,6 +30,16 @@ def _periods(frames: list[DataFrame], unit: str) -> list:
     return sorted(r["p"] for r in loads.distinct().collect() if r["p"] is not None)
 
 
+def _loads_by_period(frames: list[DataFrame], unit: str) -> list[tuple]:
+    """Each load period, oldest first, with the row count and a checksum of its loads."""
+    load = F.xxhash64("file_name", "loaded_at").cast("decimal(38,0)")
+    loads = reduce(
+        DataFrame.unionByName, [f.select(F.date_trunc(unit, "loaded_at").alias("p"), load.alias("load")) for f in frames]
+    )
+    found = loads.where("p is not null").groupBy("p").agg(F.count("*").alias("n"), F.sum("load").alias("load"))
+    return sorted((r["p"], r["n"], int(r["load"])) for r in found.collect())
+
+
 def _period_end(period, unit: str) -> tuple[str, str]:
     spark_unit = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}[unit]
     return f"{period.isoformat(sep=' ')}", spark_unit
@@ -38,48 +50,64 @@ def ledger_upsert(
 ) -> DataFrame:
     """Merge ledger export loads, in time order, into a persisted cleaned ledger.
 
-    Loads already applied (recorded in the table's commit log) are skipped, and
-    null-reference rows of each applied period are appended to a rejected table.
+    A load is one file at one load time. Each commit names a batch folder with the loads
+    it applied and their null-reference rows, so a load counts as applied, and its rows as
+    rejected, exactly when its merge is committed. Later loads of a period that was
+    applied before are merged like any others.
     """
     inputs = Inputs(spark, folder)
     rows = clean.ledger_rows(inputs.ledger())
     template = rows.select(*incremental.LEDGER_STATE_COLUMNS).limit(0)
-    base = state_dir or new_table_path(spark, "ledger_table")
-    table = incremental.VersionedTable(spark, base, template.schema)
-    applied = table.tags()
+    table = incremental.VersionedTable(spark, state_dir or new_table_path(spark, "ledger_table"), template.schema)
+    load = ["file_name", "loaded_at"]
+    batches = sorted(table.tags())
+    if batches:
+        applied = read_parquet(spark, *(f"{b}/loads" for b in batches)).alias("a")
+        known = [F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in load]
+        rows = rows.alias("r").join(applied, reduce(Column.__and__, known), "left_anti")
     period = F.date_trunc(unit, "loaded_at")
     for p in _periods([rows], unit):
-        tag = p.isoformat()
-        if tag in applied:
-            continue
-        batch = rows.where(period == F.lit(p))
-        clean.rejected_rows(batch).write.mode("append").parquet(f"{base}/_rejected")
-        merged = incremental.merge_ledger(table.read(), batch)
-        table.commit(merged, version=len(table.commits()) + 1, tag=tag)
+        new = rows.where(period == F.lit(p))
+        batch = f"{table.base}/batch-{uuid.uuid4().hex[:12]}"
+        new.select(*load).distinct().write.parquet(f"{batch}/loads")
+        clean.rejected_rows(new).write.parquet(f"{batch}/rejected")
+        table.commit(incremental.merge_ledger(table.read(), new), version=len(table.commits()) + 1, tag=batch)
     return table.read().select(*clean.LEDGER_COLUMNS)
 
 
+def rejected_ledger_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Null-reference rows of all loads applied to a persisted ledger; None before the first."""
+    batches = incremental.VersionedTable(spark, state_dir, StructType()).tags()
+    return read_parquet(spark, *(f"{b}/rejected" for b in sorted(batches))) if batches else None
+
+
 def outcome_table_merge(
     spark: SparkSession, folder: str, state_dir: str | None = None, unit: str = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Keep a persisted outcome table current: after each cut-off's run, its outcomes
-    replace rows with the same (source, row_key) and claimed ledger_unmatched rows go."""
+    """Keep a persisted outcome table current: one run per cut-off over all rows loaded so far.
+
+    A later load can change the outcome of any earlier row, or the key under which it
+    is reported, so each run's outcomes replace the table. A cut-off is skipped only if the
+    table was committed from exactly the same loads.
+    """
     inputs = Inputs(spark, folder)
     frames = [inputs.table(t) for t in (LEDGER_TABLE, *STATEMENT_TABLES)]
     template = Reconciliation(spark, folder, persist=False)
     schema = template.outcomes.select(*match.OUTCOME_COLUMNS).limit(0).schema
     table = incremental.VersionedTable(spark, state_dir or new_table_path(spark, "outcome_table"), schema)
-    applied = table.tags()
-    for p in _periods(frames, unit):
-        tag = p.isoformat()
-        if tag in applied:
-            continue
+    rows = loads = 0
+    pending = []
+    for p, n, checksum in _loads_by_period(frames, unit):
+        rows, loads = rows + n, loads + checksum
+        pending.append((p, f"{p.isoformat()} {rows} {loads}"))
+    latest = table.commits()[-1][2] if table.commits() else None
+    done = next((k + 1 for k, (_, tag) in enumerate(pending) if tag == latest), 0)
+    for p, tag in pending[done:]:
         start, step = _period_end(p, unit)
         cutoff = spark.range(1).select((F.lit(start).cast("timestamp_ntz") + F.expr(f"INTERVAL {step}")).alias("c"))
         end = cutoff.collect()[0]["c"].isoformat(sep=" ")
         run = Reconciliation(spark, folder, inputs=Inputs(spark, folder, loaded_before=end))
-        merged = incremental.merge_outcomes(table.read(), run.outcome_columns())
-        table.commit(merged, version=len(table.commits()) + 1, tag=tag)
+        table.commit(run.outcome_columns(), version=len(table.commits()) + 1, tag=tag)
     return table.read()
 
 

@@ -325,11 +325,18 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.amount_quantiles(Reconciliation(spark, folder).outcomes)
 
 
+def _unmatched_statements(run: Reconciliation, source: str) -> DataFrame:
+    """A partner's cleaned statement rows that the cascade left without a ledger row."""
+    left = run.outcomes.where((F.col("source") == source) & (F.col("outcome") == match.STATEMENT_UNMATCHED))
+    rows = run.statements.where(F.col("source") == source)
+    return rows.join(left.select(F.col("row_key").alias("dedup_key")), "dedup_key", "left_semi")
+
+
 def composite_key_match(spark: SparkSession, folder: str) -> DataFrame:
-    """AHAN statement rows against the final ledger residual on (amount, payer mobile)."""
+    """Unmatched AHAN statement rows against the final ledger residual on (amount, payer mobile)."""
     run = Reconciliation(spark, folder)
     residual = results.ledger_residual(run.outcomes)
-    ahan = run.statements.where(F.col("source") == "AHAN")
+    ahan = _unmatched_statements(run, "AHAN")
     return match.composite_key_match(residual, ahan)
 
 
@@ -390,7 +397,7 @@ def composite_key_residual(spark: SparkSession, folder: str) -> DataFrame:
     mobile) match pairs one-to-one with an AHAN statement row."""
     run = Reconciliation(spark, folder)
     residual = results.ledger_residual(run.outcomes)
-    ahan = run.statements.where(F.col("source") == "AHAN")
+    ahan = _unmatched_statements(run, "AHAN")
     matched = match.composite_key_match(residual, ahan).where(F.col("match") == "matched")
     return residual.join(
         matched.select(F.col("ledger_reference").alias("reference")), "reference", "left_anti"

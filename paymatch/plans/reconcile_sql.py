@@ -497,6 +497,8 @@ COMPOSITE_KEY_RESIDUAL_SQL = _WITH_VIEWS + """,
 lk AS (SELECT amount, payer_mobile, count(*) AS n, min(reference) AS ref FROM residual
        WHERE amount IS NOT NULL AND payer_mobile IS NOT NULL GROUP BY ALL),
 sk AS (SELECT amount, payer_mobile, count(*) AS n FROM clean_statements
-       WHERE source = 'AHAN' AND amount IS NOT NULL AND payer_mobile IS NOT NULL GROUP BY ALL),
+       WHERE source = 'AHAN' AND amount IS NOT NULL AND payer_mobile IS NOT NULL
+         AND dedup_key IN (SELECT row_key FROM outcomes WHERE source = 'AHAN' AND outcome = 'statement_unmatched')
+       GROUP BY ALL),
 matched AS (SELECT lk.ref FROM lk JOIN sk USING (amount, payer_mobile) WHERE lk.n = 1 AND sk.n = 1)
 SELECT * FROM residual WHERE reference NOT IN (SELECT ref FROM matched)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -24,11 +25,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this must name shared storage, so that tables written by one
     executor survive its loss. When it is unset (local runs and tests) a fresh
-    folder is created and registered as the checkpoint folder.
+    folder is created and registered as the checkpoint folder; on a cluster that
+    is an error, as each machine would write to its own disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="paymatch-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", base)

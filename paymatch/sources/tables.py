@@ -33,8 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, os.path.join(folder, f"{name}.parquet"))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    df = spark.read.parquet(*paths)
     casts = {
         f.name: F.col(f.name).cast("timestamp_ntz")
         for f in df.schema.fields
@@ -60,10 +60,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         paths = dict(self.row_paths).get(name)
         if paths is not None:
-            template = read_table(self.spark, self.folder, name).limit(0)
-            df = template
-            for path in paths:
-                df = df.unionByName(read_parquet(self.spark, path))
+            df = read_table(self.spark, self.folder, name).limit(0)
+            if paths:
+                df = df.unionByName(read_parquet(self.spark, *paths))
         else:
             df = read_table(self.spark, self.folder, name)
         if self.loaded_before is not None and name in (LEDGER_TABLE, *STATEMENT_TABLES):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from paymatch.operators import clean
 from paymatch.operators.match import OUTCOME_COLUMNS
 from paymatch.plans import incremental_jobs, reconcile_jobs
+from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, read_table
 from tests.compare import spark_rows
 
 
@@ -19,6 +22,30 @@ def test_ledger_upsert_equals_clean_ledger_and_replay_changes_nothing(spark, sf_
     assert spark_rows(again, clean.LEDGER_COLUMNS) == spark_rows(merged, clean.LEDGER_COLUMNS)
 
 
+def deliver(spark, source: str, before: str) -> str:
+    """A copy of the tables' folder holding only what was loaded before a time."""
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    for table in (LEDGER_TABLE, *STATEMENT_TABLES, "partners"):
+        rows = read_table(spark, source, table)
+        rows = rows.where(F.col("loaded_at") < before) if "loaded_at" in rows.columns else rows
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_later_loads_of_an_applied_quarter_reach_both_tables(spark, sf_small):
+    ledger, outcomes = (tempfile.mkdtemp(prefix="state-") for _ in range(2))
+    for before in ("2024-05-15", "2024-06-29"):
+        folder = deliver(spark, sf_small, before)
+        merged = incremental_jobs.ledger_upsert(spark, folder, state_dir=ledger)
+        batch = reconcile_jobs.clean_ledger(spark, folder)
+        assert spark_rows(merged, clean.LEDGER_COLUMNS) == spark_rows(batch, clean.LEDGER_COLUMNS)
+        kept = incremental_jobs.outcome_table_merge(spark, folder, state_dir=outcomes)
+        full = reconcile_jobs.reconcile_statements(spark, folder)
+        assert spark_rows(kept, OUTCOME_COLUMNS) == spark_rows(full, OUTCOME_COLUMNS)
+    rejected = incremental_jobs.rejected_ledger_rows(spark, ledger)
+    assert rejected.count() == clean.rejected_rows(clean.ledger_rows(read_table(spark, folder, LEDGER_TABLE))).count()
+
+
 def test_ledger_upsert_by_month_equals_by_quarter(spark, sf_small):
     monthly = incremental_jobs.ledger_upsert(spark, sf_small, unit="month")
     quarterly = incremental_jobs.ledger_upsert(spark, sf_small, unit="quarter")
