@@ -9,7 +9,9 @@ values of widespread passages out of the index, except for texts made of little
 
 Merging the posting lists skips work that cannot change the components: first every
 member is compared with the most central member of its list only; then only members in
-different components so far are compared with each other. Pairs that pass the
+different components so far are compared with each other. Edited copies of one text that
+are too far from it to be linked all meet there, so that step also compares parity
+sketches, which never show more differences than two sets have. Pairs that pass the
 signature threshold are confirmed on their full shingle sets.
 """
 
@@ -32,9 +34,10 @@ from paymatch.sources.tables import write_and_reload
 COORDINATES = 128
 SHINGLE_WORDS = 5
 COUNTERS = 1 << 16
+PARITY_BITS = 512
 _SALTS = np.random.default_rng(11).integers(1, 2**63, (2, COORDINATES, 1), np.uint64) | np.uint64(1)
 
-SIGNATURE_SCHEMA = "doc_id long, text_key long, n_shingles long, set_id long, signature binary"
+SIGNATURE_SCHEMA = "doc_id long, text_key long, n_shingles long, set_id long, signature binary, parity array<long>"
 POSTING_SCHEMA = "posting long, set_id long, n long, bits0 long, bits1 long"
 
 
@@ -58,6 +61,16 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of slots, whether an odd number of shingles falls in it.
+
+    A shingle that only one of two sets has flips one bit, so the sketches differ in at
+    most as many bits as the sets differ in shingles.
+    """
+    slots = (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(slots, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
@@ -73,8 +86,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([_signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_id", "signature"],
+                ["doc_id", "text_key", "n_shingles", "set_id", "signature", "parity"],
             )
 
 
@@ -125,6 +139,16 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return sizes & (differ <= most)
 
 
+def _few_differ(a: str, b: str, percent: int) -> Column:
+    """Whether the parity sketches leave the similarity possible; true for every pair that has it.
+
+    Sets of n and m shingles that differ in d have similarity (n + m - d) / (n + m + d).
+    """
+    words = range(PARITY_BITS // 64)
+    differ = sum(F.bit_count(F.col(f"{a}parity")[i].bitwiseXOR(F.col(f"{b}parity")[i])) for i in words)
+    return differ * (100 + percent) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (100 - percent)
+
+
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
@@ -183,10 +207,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     signed = write_and_reload(documents.mapInArrow(_sign, SIGNATURE_SCHEMA), "signatures")
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
         F.first("signature").alias("signature"),
+        F.first("parity").alias("parity"),
         F.first("n_shingles").alias("n"),
         F.min(F.struct("doc_id", "text_key")).alias("example"),
     )
-    sets = write_and_reload(sets.select("set_id", "signature", "n", "example.*"), "distinct-sets")
+    sets = write_and_reload(sets.select("set_id", "signature", "parity", "n", "example.*"), "distinct-sets")
 
     counted = sets.select("signature").mapInArrow(_count_values, "slot long, n long").groupBy("slot").agg(F.sum("n"))
     counts = np.zeros(COUNTERS, np.int64)
@@ -213,12 +238,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     part = F.coalesce("component", "set_id")
     members = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("part", part).drop("component")
     members = members.join(labels.toDF("centre_set_id", "component"), "centre_set_id", "left")
-    members = write_and_reload(members.withColumn("centre_part", F.coalesce("component", "centre_set_id")), "members")
+    members = members.withColumn("centre_part", F.coalesce("component", "centre_set_id"))
+    members = write_and_reload(members.join(sets.select("set_id", "parity"), "set_id"), "members")
     outside = members.where("part <> centre_part").select(
-        "posting", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "bits0", "bits1", "part"))
+        "posting", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "bits0", "bits1", "parity", "part"))
     )
     across = members.where("set_id <> centre_set_id").join(outside, "posting").where(
-        (F.col("part") != F.col("other_part")) & _may_match("", "other_", percent)
+        (F.col("part") != F.col("other_part")) & _may_match("", "other_", percent) & _few_differ("", "other_", percent)
     )
     across = across.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
     more = _links(across, documents, sets, percent)
@@ -228,7 +254,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select("set_id", "component_id")
-    out = signed.drop("signature").join(named, "set_id", "left")
+    out = signed.drop("signature", "parity").join(named, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.withColumn("component_id", component).select(
         "doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")

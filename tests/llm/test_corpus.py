@@ -17,7 +17,7 @@ from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
-from paymatch.llm.near_duplicates import near_duplicates
+from paymatch.llm.near_duplicates import near_duplicates, parity_sketch
 from paymatch.llm.quality import score_quality, train_quality
 from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.subword import PieceTransducer, encode_documents, read_vocabulary
@@ -197,3 +197,13 @@ def test_rows_are_kept_or_dropped_by_key(spark, texts):
     gone = docs.where("doc_id < 15 OR doc_id IS NULL").select("doc_id", text_key(docs["text"]).alias("text_key"))
     assert only_keys(docs, gone).count() + without_keys(docs, gone).count() == len(texts)
     assert {r.doc_id for r in without_keys(docs, gone).collect()} == {i for i, _ in texts if i is not None and i >= 15}
+
+
+def test_parity_sketches_never_rule_out_a_pair_that_is_similar():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 40, 150, 3000):
+        whole = rng.integers(0, 2**63, size, np.uint64)
+        for cut in {0, 1, size // 20, size // 2}:
+            other = np.concatenate([whole[cut:], rng.integers(0, 2**63, cut, np.uint64)])
+            differ = np.bitwise_count(parity_sketch(whole) ^ parity_sketch(other)).sum()
+            assert differ <= len(np.setxor1d(whole, other))
