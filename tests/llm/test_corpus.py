@@ -205,5 +205,5 @@ def test_parity_sketches_never_rule_out_a_pair_that_is_similar():
         whole = rng.integers(0, 2**63, size, np.uint64)
         for cut in {0, 1, size // 20, size // 2}:
             other = np.concatenate([whole[cut:], rng.integers(0, 2**63, cut, np.uint64)])
-            differ = np.bitwise_count(parity_sketch(whole) ^ parity_sketch(other)).sum()
+            differ = np.bitwise_count((parity_sketch(whole) ^ parity_sketch(other)).view(np.uint64)).sum()
             assert differ <= len(np.setxor1d(whole, other))
