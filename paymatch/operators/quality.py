@@ -40,9 +40,8 @@ def quality_alerts(
     null_keys = summary.where((F.col("duplicate_rows") > 0) & (F.col("duplicated_keys") == 0)).select(
         F.lit("null_key_duplicates").alias("rule"), "source", F.col("duplicate_rows").alias("n")
     )
-    listed = partners.select("source").where(F.col("source") != UNKNOWN)
     empty_statements = (
-        summary.join(listed, "source", "left_semi")
+        summary.join(partners, "source", "left_semi")
         .where((F.col("total_rows") > 0) & (F.col("cleaned_rows") == 0))
         .select(F.lit("statement_empty").alias("rule"), "source", F.col("total_rows").alias("n"))
     )

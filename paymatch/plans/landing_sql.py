@@ -126,7 +126,7 @@ def _cells(text: str, delim: str) -> str:
     doubled inside) or an unquoted cell."""
     parts = []
     for d, esc in (("\t", r"\t"), (",", ","), (";", ";"), ("|", r"\|")):
-        pattern = f'{esc}("(?:[^"]|"")*"|[^{esc}"]*)'
+        pattern = f'{esc}("(?:[^"]|"")*"|[^{esc}]*)'
         parts.append(f"WHEN {delim} = {_lit(d)} THEN regexp_extract_all({_lit(d)} || {text}, '{pattern}', 1)")
     return "(CASE " + " ".join(parts) + " END)"
 

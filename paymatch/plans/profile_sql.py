@@ -86,7 +86,7 @@ SELECT {_ROUTE('file_name')} AS source, file_name, row_no, reference, txn_date,
 LATE_STATEMENT_ROWS_SQL = f"""
 SELECT table_name, file_name, row_no, txn_ts, loaded_at,
        CAST(floor((epoch(loaded_at) - epoch(txn_ts)) / 86400) AS INTEGER) AS lag_days
-FROM ({_union([f"SELECT DISTINCT '{t}' AS table_name, file_name, row_no, {_TS(c)} AS txn_ts, loaded_at FROM {t}" for t, c in _DATE_COLUMNS.items()])})
+FROM ({_union([f"SELECT '{t}' AS table_name, file_name, row_no, {_TS(c)} AS txn_ts, loaded_at FROM (SELECT DISTINCT * FROM {t})" for t, c in _DATE_COLUMNS.items()])})
 WHERE txn_ts IS NOT NULL AND epoch(loaded_at) - epoch(txn_ts) > 2 * 86400"""
 
 STATUS_VOCABULARY_SQL = f"""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.operators import clean, match, reports, results
+from paymatch.operators.profiles import PROFILES
 from paymatch.plans.run import Reconciliation
 from paymatch.sources.routing import LEDGER
 from paymatch.session import new_table_path
 from paymatch.sources.export import read_csv, write_csv
-from paymatch.sources.tables import read_parquet, write_and_reload
+from paymatch.sources.tables import write_and_reload
 
 
 # ------------------------------------------------------------------ cleaning
@@ -55,8 +56,9 @@ def gateway_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def gateway_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """PPT statement rows with the reference, filled from the gateway lookup where missing."""
     run = Reconciliation(spark, folder)
-    rows = clean.statement_rows(run.inputs, run.partners, run.gateway_lookup, ("ppt_statement",))
-    return rows.select("file_name", "row_no", "reference", "backfilled").distinct()
+    staged = PROFILES["ppt_statement"].staged(run.inputs.statement("ppt_statement").distinct())
+    rows = clean.statement_rows_from_staged(staged, run.partners, run.gateway_lookup)
+    return rows.select("file_name", "row_no", "reference", "backfilled")
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,14 +357,11 @@ def summary_export(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = Reconciliation(spark, folder).outcomes
     reconciled = results.union_reconciled(outcomes)
     totals = reports.merchant_summary_by_source(reconciled, outcomes)
-    rec_path = new_table_path(spark, "reconciled_rows")
-    tot_path = new_table_path(spark, "merchant_totals")
-    reconciled.withColumn("dataset", F.lit("reconciled")).write.partitionBy("dataset", "source").parquet(rec_path)
-    totals.write.partitionBy("dataset", "source").parquet(tot_path)
-    written_rec = read_parquet(spark, rec_path).select(
+    reconciled = reconciled.withColumn("dataset", F.lit("reconciled"))
+    written_rec = write_and_reload(reconciled, "reconciled_rows", partition_by=["dataset", "source"]).select(
         F.lit("reconciled_rows").alias("table"), "dataset", "source", F.col("amount"), F.lit(False).alias("is_total")
     )
-    written_tot = read_parquet(spark, tot_path).select(
+    written_tot = write_and_reload(totals, "merchant_totals", partition_by=["dataset", "source"]).select(
         F.lit("merchant_totals").alias("table"), "dataset", "source", "amount", "is_total"
     )
     return (

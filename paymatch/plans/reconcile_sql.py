@@ -457,11 +457,12 @@ SELECT source, dedup_key, file_name, row_no, status, txn_ts FROM (
 REJECTED_NULL_KEYS_SQL = _ROWS + """
 SELECT source, file_name, row_no, 'null_key' AS reason FROM all_rows WHERE dedup_key IS NULL"""
 
-GATEWAY_BACKFILL_SQL = f"""WITH {LEDGER_ROWS_CTE},{STATEMENT_ROWS_CTE}
-SELECT DISTINCT t.file_name, t.row_no, COALESCE(t.ref0, g.reference) AS reference,
+GATEWAY_BACKFILL_SQL = f"""WITH {LEDGER_ROWS_CTE},
+typed AS (SELECT file_name, row_no, {_key('merchant_ref_code')} AS ref0, {_key('interpay_ref_no')} AS gateway_ref
+          FROM (SELECT DISTINCT * FROM ppt_statement))
+SELECT t.file_name, t.row_no, COALESCE(t.ref0, g.reference) AS reference,
        (t.ref0 IS NULL AND g.reference IS NOT NULL) AS backfilled
-FROM typed t LEFT JOIN gw_lookup g ON t.ref0 IS NULL AND g.gateway_ref = t.gateway_ref
-WHERE t.tbl = 'ppt_statement'"""
+FROM typed t LEFT JOIN gw_lookup g ON t.ref0 IS NULL AND g.gateway_ref = t.gateway_ref"""
 
 RECONCILE_PAIR_SQL = _WITH_VIEWS + """,
 srcs AS (SELECT DISTINCT source FROM clean_statements)

@@ -35,7 +35,8 @@ DEFAULT_DELIMITER = ","
 RECEIPT_MARKERS = ("receipt no.", "completion time")
 UNSUPPORTED = "unsupported format"
 
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell in double quotes, with quotes inside doubled; no backtracking, whatever its length.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def file_format(file_name: Column) -> Column:
@@ -51,19 +52,28 @@ def _escape(d: str) -> str:
     return "\\t" if d == "\t" else ("\\" + d if d in "|.^$*+?()[]{}\\" else d)
 
 
-def _split_by(text: Column, delimiter: Column, quote_aware: bool) -> Column:
-    """Split on the row's delimiter; when quote-aware, delimiters inside double
-    quotes do not split and surrounding quotes are removed from cells."""
+def split_cells(text: Column, delimiter: Column, quote_aware: bool) -> Column:
+    """Split on the row's delimiter; when quote-aware, cells may be in double quotes,
+    which are removed and may enclose delimiters. A quote elsewhere in a cell is text.
+
+    The quote-aware form puts a delimiter before the line, so that every cell is one
+    match of a delimiter and what follows it, found in one pass over the line.
+    """
     expr = F.lit(None).cast("array<string>")
     for d in reversed(DELIMITERS):
-        pattern = _escape(d) + (_OUTSIDE_QUOTES if quote_aware else "")
-        expr = F.when(delimiter == F.lit(d), F.split(text, pattern)).otherwise(expr)
+        e = _escape(d)
+        if quote_aware:
+            cell = rf"{e}({_QUOTED}(?={e}|\z)|[^{e}]*+)"
+            cells = F.regexp_extract_all(F.concat(F.lit(d), text), F.lit(cell), F.lit(1))
+        else:
+            cells = F.split(text, e)
+        expr = F.when(delimiter == F.lit(d), cells).otherwise(expr)
     if not quote_aware:
         return expr
     return F.transform(
         expr,
         lambda c: F.when(
-            c.rlike(r'(?s)^".*"$'), F.regexp_replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), '""', '"')
+            c.rlike(rf"\A{_QUOTED}\z"), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(c),
     )
 
@@ -141,7 +151,7 @@ class LandingScan:
         cand = cand.withColumns(
             {
                 "_receipt": lowered.contains(RECEIPT_MARKERS[0]) & lowered.contains(RECEIPT_MARKERS[1]),
-                "_cells": F.transform(_split_by(F.col("text"), F.col("delimiter"), False), _trim),
+                "_cells": F.transform(split_cells(F.col("text"), F.col("delimiter"), False), _trim),
             }
         ).withColumn("_nonempty", F.size(F.filter("_cells", lambda c: c != "")))
         cells = cand.select("file_name", "line_no", F.explode("_cells").alias("header"))
@@ -180,7 +190,7 @@ class LandingScan:
         header_line = header_line.join(self.delimiters, "file_name")
         cells = header_line.select(
             "file_name",
-            F.posexplode(_split_by(F.col("text"), F.col("delimiter"), True)).alias("position", "cell"),
+            F.posexplode(split_cells(F.col("text"), F.col("delimiter"), True)).alias("position", "cell"),
         ).select("file_name", "position", F.regexp_replace(_trim(F.col("cell")), BOM, "").alias("header"))
         out = cells
         return self._keep(out, "text_headers")
@@ -213,7 +223,7 @@ class LandingScan:
     def data_lines(self) -> DataFrame:
         """Lines after each file's header with quote-aware cells and a malformed flag."""
         lines = self.lines.join(self.layouts, "file_name").where(F.col("line_no") > F.col("header_row") + 1)
-        cells = _split_by(F.col("text"), F.col("delimiter"), True)
+        cells = split_cells(F.col("text"), F.col("delimiter"), True)
         return lines.withColumn("cells", F.when(~F.col("blank"), cells)).withColumns(
             {
                 "n_cells": F.size("cells"),

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paymatch.session import new_table_path
 
@@ -33,8 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, os.path.join(folder, f"{name}.parquet"))
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    df = spark.read.parquet(*paths)
+def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(*paths)
     casts = {
         f.name: F.col(f.name).cast("timestamp_ntz")
         for f in df.schema.fields
@@ -89,7 +91,9 @@ def write_and_reload(df: DataFrame, name: str, partition_by: list[str] | None =
     """Persist ``df`` as Parquet in the shared folder and return it read back.
 
     Cuts lineage so later stages restart from the written table when an
-    executor is lost, and lets several reports reuse one computed table.
+    executor is lost, and lets several reports reuse one computed table. It is read
+    with the schema of ``df``: an empty table has no file to infer one from, and the
+    folder names of a partitioned one would turn text such as 05 into numbers.
     """
     spark = df.sparkSession
     path = new_table_path(spark, name)
@@ -97,4 +101,4 @@ def write_and_reload(df: DataFrame, name: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return read_parquet(spark, path)
+    return read_parquet(spark, path, schema=df.schema)

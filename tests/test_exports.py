@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paymatch.plans import reconcile_jobs
 from paymatch.sources.export import BOM, as_text, read_csv, write_csv
+from paymatch.sources.tables import write_and_reload
 from tests.compare import spark_rows
 
 
@@ -47,3 +48,11 @@ def test_summary_export_totals(spark, sf_small):
     for source, (n, total) in per_source.items():
         assert written[("reconciled_rows", "reconciled", source)] == (n, total)
         assert written[("merchant_totals", "reconciled", source)][1] == total
+
+
+def test_partitioned_tables_keep_their_types(spark):
+    rows = spark.createDataFrame([("05", 1), ("NaN", 2), (None, 3)], "bucket string, n int")
+    back = write_and_reload(rows, "buckets", partition_by=["bucket"])
+    assert {(r.bucket, r.n) for r in back.collect()} == {("05", 1), ("NaN", 2), (None, 3)}
+    empty = write_and_reload(rows.where("n > 3"), "buckets", partition_by=["bucket"])
+    assert empty.count() == 0 and set(empty.columns) == {"bucket", "n"}

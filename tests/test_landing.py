@@ -8,9 +8,10 @@ and a byte-order mark.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paymatch.operators import schema_match
-from paymatch.sources.landing import LandingScan
+from paymatch.sources.landing import LandingScan, split_cells
 from paymatch.sources.routing import Partner, PartnerList
 
 PARTNERS = PartnerList(
@@ -130,3 +131,19 @@ def test_alias_lookup_suffix(spark):
     assert got == {"Amount": "Amount.2", "External id": " external ID "}
     got = {r["alias"]: r["header"] for r in schema_match.alias_lookup(catalogue(spark, ["Amount.1", "Amount", "Amount.2"])).collect()}
     assert got == {"Amount": "Amount"}
+
+
+def test_quotes_open_a_cell_only_at_its_start(spark):
+    # Made-up lines: delimiters in quotes, doubled and stray quotes, empty cells, a very long line.
+    lines = {
+        'a,"b,c",d': ["a", "b,c", "d"],
+        'a,5" pipe,c,d': ["a", '5" pipe', "c", "d"],
+        '"say ""hi""",x': ['say "hi"', "x"],
+        ',"",': ["", "", ""],
+        '"open,b': ['"open', "b"],
+        ",".join(['"1,5"'] * 20000): ["1,5"] * 20000,
+        '"' + "x" * 200000 + '",y': ["x" * 200000, "y"],
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.cells for r in rows.withColumn("cells", split_cells(F.col("line"), F.lit(","), True)).collect()}
+    assert got == lines

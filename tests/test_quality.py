@@ -33,6 +33,7 @@ def test_alert_rules(spark):
             ("LEDGER", 100, 90, 0, 4, 4),  # duplicates only among null keys
             ("MTN", 50, 45, 2, 5, 0),  # real duplicate keys: no alert
             ("DD", 7, 0, 0, 0, 7),  # raw rows but nothing cleaned
+            ("UNKNOWN", 3, 0, 0, 0, 3),  # files of no known partner count as a source too
         ],
         SUMMARY,
     )
@@ -48,4 +49,5 @@ def test_alert_rules(spark):
         ("ledger_empty", "LEDGER"): 1,
         ("null_key_duplicates", "LEDGER"): 4,
         ("statement_empty", "DD"): 7,
+        ("statement_empty", "UNKNOWN"): 3,
     }
