@@ -22,6 +22,7 @@ from paymatch.llm.text_arrays import LOWER, slices, utf8
 
 FEATURES = 1 << 12
 EXAMPLES_PER_LANGUAGE = 800
+PARTS = 16
 ROWS = 256
 
 # Families by ISO 639-1 code; other labels form one family of their own.
@@ -114,9 +115,12 @@ def train_language_id(documents: DataFrame) -> bytes | None:
     Returns None if there are none.
     """
     place = F.xxhash64("doc_id", "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     known = documents.where("lang is not null and text is not null").select("lang", "text", place.alias("place"))
-    chosen = known.select("lang", "place").withColumn("rank", rank).where(F.col("rank") <= EXAMPLES_PER_LANGUAGE)
+    chosen = known.select("lang", "place", (F.spark_partition_id() % PARTS).alias("part"))
+    # Parts of a language are ranked first, so that a common one does not fill a single task.
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("place"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= EXAMPLES_PER_LANGUAGE)
     examples = known.join(F.broadcast(chosen.select("lang", "place").distinct()), ["lang", "place"])
     row = examples.select("lang", "place", "text").repartition(1).mapInArrow(_train, "model binary").first()
     return bytes(row.model) if row else None
