@@ -1,9 +1,9 @@
 """Documents that hold benchmark passages, found by latent semantic retrieval.
 
-Benchmark passages are TF-IDF vectors with document frequencies of the whole corpus. A
-distributed randomised singular value decomposition gives their latent space, in which
-short windows of every document are compared with them by cosine. Near windows are
-candidates; the passage leaked if most of its words follow in the same order there and
+Benchmark passages are cut into pieces as long as a window, which are TF-IDF vectors with
+document frequencies of the whole corpus. Randomised singular value decompositions of
+blocks of pieces, distributed over tasks, give latent spaces in which short windows of
+every document are compared with them by cosine. Near windows are candidates; the passage leaked if most of its words follow in the same order there and
 its last sentence, which holds the answer, is there too.
 """
 
@@ -24,13 +24,14 @@ from paymatch.llm.text_arrays import WORDS_AND_MARKS, slices, token_hashes
 from paymatch.sources.tables import write_and_reload
 
 TERMS = 1 << 18
+# Pieces of passages that share a latent space, and its most directions.
 RANK = 128
 WINDOW_WORDS, STEP = 16, 4
 LEAST_COSINE = 0.3
 LEAST_ORDERED = 0.7
 LEAST_ANSWER = 0.5
-# Passages are searched in blocks of this size, each in one pass over the documents.
-BLOCK_PASSAGES = 2000
+# About as much of the benchmark is searched for in one pass over the documents.
+PASS_PASSAGES, PASS_BYTES = 2000, 1 << 20
 LETTERS_ONLY = np.where(WORDS_AND_MARKS == 1, 1, 0).astype(np.uint8)
 
 
@@ -62,33 +63,28 @@ def term_weights(documents: DataFrame) -> np.ndarray:
     return np.log((documents.count() + 1) / (counts + 0.5)).clip(0.01).astype(np.float32)
 
 
-def _vectors(texts: pa.Array, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors over the vocabulary."""
-    words, bounds = _words(texts)
-    slots = _slots(words)
-    matrix = np.zeros((len(texts), len(vocabulary)), np.float32)
-    np.add.at(matrix, (np.repeat(np.arange(len(texts)), np.diff(bounds)), np.searchsorted(vocabulary, slots)), weights[slots])
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-
+def _decompose(batches: Iterator[pa.RecordBatch], weights: np.ndarray, rounds: int = 2) -> Iterator[pa.RecordBatch]:
+    """Latent space of each block of pieces, as the cosine share that each of its terms adds to each piece.
 
-def _project(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One partition's share of A'(A B), for the matrix A of passages and the basis B."""
-    total = np.zeros(basis.shape, np.float32)
+    A random basis as wide as the block has pieces is turned into the leading right singular
+    vectors of their TF-IDF matrix. They span all pieces, so none loses a part of its norm.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            rows = _vectors(batch.column("text").slice(at, 256), vocabulary, weights)
-            total += rows.T @ (rows @ basis)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
-
-
-def latent_basis(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix, by subspace iteration."""
-    basis = np.random.default_rng(5).standard_normal((len(vocabulary), rank)).astype(np.float32)
-    for _ in range(rounds):
-        project = partial(_project, vocabulary=vocabulary, weights=weights, basis=basis)
-        parts = passages.select("text").mapInArrow(project, "part binary").toLocalIterator()
-        basis = np.linalg.qr(sum(np.frombuffer(p.part, np.float32).reshape(basis.shape) for p in parts))[0]
-    return basis
+        for block, pieces in zip(batch.column("block").to_pylist(), batch.column("pieces").to_pylist()):
+            terms, at = np.unique(np.concatenate(pieces), return_inverse=True)
+            matrix = np.zeros((len(pieces), len(terms)), np.float32)
+            np.add.at(matrix, (np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]), at), weights[terms[at]])
+            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+            basis = np.random.default_rng(5).standard_normal((len(terms), min(matrix.shape))).astype(np.float32)
+            for _ in range(rounds):
+                basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+            latent = matrix @ basis
+            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            nearness = (basis * weights[terms][:, None]) @ latent.T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([terms.tolist()], pa.list_(pa.int64())), pa.array([nearness.astype(np.float32).tobytes()])],
+                ["block", "terms", "nearness"],
+            )
 
 
 @dataclass
@@ -98,33 +94,39 @@ class Passages:
     ids: list[int]
     words: list[list[int]]
     answers: list[set[int]]
-    vocabulary: np.ndarray
     weights: np.ndarray  # of all terms
-    basis: np.ndarray  # latent vector of each vocabulary term
-    latent: np.ndarray  # unit latent vector of each passage
+    # Of each block of pieces: its terms, what each adds to the cosine with each piece, and the pieces' passages.
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _pieces(length: int) -> list[int]:
+    """Where the pieces of a passage begin; all are as long as a window, unless the passage is shorter."""
+    return [*range(0, length - WINDOW_WORDS, WINDOW_WORDS), max(length - WINDOW_WORDS, 0)]
 
 
 def prepare(passages: DataFrame, weights: np.ndarray) -> Passages | None:
     """Passages with at least one word; None if there are none."""
-    rows = passages.orderBy("item_id", "text").collect()  # one block of the benchmark
-    texts = pa.array([r.text for r in rows], pa.string())
-    words, bounds = _words(texts)
+    rows = passages.orderBy("item_id", "text").collect()  # one part of the benchmark
+    words, bounds = _words(pa.array([r.text for r in rows], pa.string()))
     kept = np.flatnonzero(np.diff(bounds))
     if not len(kept):
         return None
-    vocabulary = np.unique(_slots(words))
-    basis = latent_basis(passages, vocabulary, weights, min(RANK, len(kept), len(vocabulary)))
-    latent = _vectors(texts, vocabulary, weights)[kept] @ basis
+    slots = _slots(words)
+    cut = [(k, slots[bounds[row] + at : bounds[row + 1]][:WINDOW_WORDS].tolist()) for k, row in enumerate(kept) for at in _pieces(bounds[row + 1] - bounds[row])]
+    parts = [cut[k : k + RANK] for k in range(0, len(cut), RANK)]
+    table = passages.sparkSession.createDataFrame([(k, [p for _, p in part]) for k, part in enumerate(parts)], "block int, pieces array<array<int>>")
+    blocks = [
+        (np.array(row.terms), np.frombuffer(row.nearness, np.float32).reshape(len(row.terms), -1), np.array([k for k, _ in parts[row.block]]))
+        for row in table.mapInArrow(partial(_decompose, weights=weights), "block int, terms array<long>, nearness binary").collect()
+    ]
     last = pa.array([[s for s in re.split(r"[.!?\n]+", r.text or "") if re.search(r"\w", s)][-1:] for r in rows], pa.list_(pa.string()))
     ends = [set(_words(s.values)[0].tolist()) if len(s.values) else set() for s in last]
     return Passages(
         [rows[k].item_id for k in kept],
         [words[bounds[k] : bounds[k + 1]].tolist() for k in kept],
         [ends[k] for k in kept],
-        vocabulary,
         weights,
-        basis,
-        latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9),
+        blocks,
     )
 
 
@@ -141,39 +143,57 @@ def ordered_share(passage: list[int], text: list[int]) -> float:
     return 1 - open_bits.bit_count() / len(passage)
 
 
+def _candidates(words: np.ndarray, bounds: np.ndarray, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+    """Windows near a piece of a passage: text, passage, first word and cosine."""
+    # Steps of each text in rows of a grid, followed by empty ones, so that no window reaches the next text.
+    counts = np.diff(bounds)
+    steps = -(-counts // STEP)
+    spare = WINDOW_WORDS // STEP - 1
+    first = np.concatenate([[0], np.cumsum(np.where(counts > 0, steps + spare, 0))])
+    text = np.repeat(np.arange(len(counts)), counts)
+    grid = np.full(first[-1] * STEP, TERMS, np.int64)
+    grid[np.arange(len(words)) - bounds[text] + first[text] * STEP] = _slots(words)
+    squares = np.append(passages.weights, 0).astype(np.float64) ** 2
+    over_window = lambda sums: np.convolve(sums, np.ones(spare + 1))[spare:]
+    norms = over_window(squares[grid].reshape(-1, STEP).sum(1)) if len(grid) else np.zeros(0)
+    windows = np.where(counts > 0, np.maximum(steps - spare, 1), 0)
+    row = np.repeat(np.arange(len(counts)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    window = first[row] + place
+    begins = bounds[row] + place * STEP
+    for terms, nearness, owners in passages.blocks:
+        known = np.full(TERMS + 1, len(terms), np.int32)
+        known[terms] = np.arange(len(terms))
+        nearness = np.concatenate([nearness, np.zeros((1, nearness.shape[1]), np.float32)])
+        term = known[grid].reshape(-1, STEP)
+        # The cosine is at most the root of the share that the pieces have any words for.
+        shared = over_window(np.append(squares[terms], 0)[term].sum(1)) if len(grid) else norms
+        near = np.flatnonzero(shared[window] >= LEAST_COSINE**2 * norms[window])
+        for at in range(0, len(near), 4096):
+            part = near[at : at + 4096]
+            start = window[part] - window[part[0]]
+            used = np.zeros(start[-1] + spare + 1, bool)
+            for k in range(spare + 1):
+                used[start + k] = True
+            rows = term[np.flatnonzero(used) + window[part[0]]]
+            sums = nearness[rows[:, 0]]
+            for k in range(1, STEP):
+                sums += nearness[rows[:, k]]
+            start = np.cumsum(used)[start] - 1
+            cosines = sum(sums[start + k] for k in range(spare + 1)) / np.sqrt(norms[window[part]])[:, None].astype(np.float32)
+            i, j = np.nonzero(cosines >= LEAST_COSINE)
+            yield row[part[i]], owners[j], begins[part[i]], cosines[i, j]
+
+
 def _search(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
-    known = np.full(TERMS, -1, np.int32)
-    known[passages.vocabulary] = np.arange(len(passages.vocabulary))
-    squares = passages.weights**2
     for whole in batches:
         for batch in slices(whole, "text"):
             words, bounds = _words(batch.column("text"))
             found = [[], [], [], []]
-            slots = _slots(words)
-            term = known[slots]
-            mass = np.concatenate([[0.0], np.cumsum(squares[slots], dtype=np.float64)])
-            shared = np.concatenate([[0.0], np.cumsum(np.where(term >= 0, squares[slots], 0), dtype=np.float64)])
-            begins = np.concatenate([np.arange(a, max(a + 1, b - WINDOW_WORDS + STEP), STEP) for a, b in zip(bounds[:-1], bounds[1:]) if b > a] or [bounds[:0]])
-            row = np.searchsorted(bounds, begins, "right") - 1
-            ends = np.minimum(begins + WINDOW_WORDS, bounds[row + 1])
-            norms = mass[ends] - mass[begins]
-            # The cosine is at most the root of the share that passages have any words for.
-            near = np.flatnonzero(shared[ends] - shared[begins] >= LEAST_COSINE**2 * norms)
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for at in range(0, len(near), 4096):
-                part = near[at : at + 4096]
-                places = begins[part][:, None] + np.arange(WINDOW_WORDS)
-                inside = places < ends[part][:, None]
-                places = np.minimum(places, len(words) - 1)
-                use = inside & (term[places] >= 0)
-                vectors = np.zeros((len(part), passages.basis.shape[1]), np.float32)
-                for k in range(WINDOW_WORDS):
-                    rows = np.flatnonzero(use[:, k])
-                    vectors[rows] += passages.basis[term[places[rows, k]]] * passages.weights[slots[places[rows, k]]][:, None]
-                cosines = vectors @ passages.latent.T / np.sqrt(norms[part])[:, None]
-                for i, j in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                    key = (int(row[part[i]]), int(j))
-                    best[key] = max(best.get(key, (0.0, 0)), (float(cosines[i, j]), int(begins[part[i]])))
+            for near in _candidates(words, bounds, passages):
+                for doc, item, begin, cosine in zip(*(column.tolist() for column in near)):
+                    best[doc, item] = max(best.get((doc, item), (0.0, 0)), (cosine, begin))
             for (doc, item), (cosine, begin) in best.items():
                 passage = passages.words[item]
                 around = words[max(bounds[doc], begin - len(passage)) : min(bounds[doc + 1], begin + WINDOW_WORDS + len(passage))].tolist()
@@ -202,10 +222,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
     schema = "doc_id long, text_key long, item_id long, cosine double, ordered_share double"
     weights = term_weights(documents)
-    blocks = -(-benchmark.count() // BLOCK_PASSAGES)
+    size = benchmark.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    passes = max(-(-size.n // PASS_PASSAGES), -(-size.bytes // PASS_BYTES))
     found = documents.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        passages = prepare(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), weights)
+    for k in range(passes):
+        passages = prepare(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k), weights)
         if passages:
             found = found.unionByName(documents.mapInArrow(partial(_search, passages=passages), schema))
     return write_and_reload(found, "leaks")

@@ -180,6 +180,13 @@ def test_leaks_are_found_and_others_left(spark, texts):
     assert {(r.doc_id, r.item_id) for r in found} == {(90, 0), (91, 1)}
 
 
+def test_leaks_of_long_passages_are_found(spark, texts):
+    long = " ".join(f"term{k}" for k in range(400)) + "."
+    rows = texts + [(90, f"{sentence(random.Random(3), 50)} {long}")]
+    found = find_leaks(table(spark, rows), spark.createDataFrame([(1, long)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.ordered_share) for r in found] == [(90, 1, 1.0)]
+
+
 def test_classifiers_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     weights = train_quality(docs.where("doc_id % 5 <> 0"), labels.selectExpr("doc_id", "quality AS label"))
