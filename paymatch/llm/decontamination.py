@@ -185,21 +185,52 @@ def _candidates(words: np.ndarray, bounds: np.ndarray, passages: Passages) -> It
             yield row[part[i]], owners[j], begins[part[i]], cosines[i, j]
 
 
+def _regions(near: list[tuple[np.ndarray, ...]]) -> Iterator[tuple]:
+    """Near windows of a text and passage, merged where they begin within one window's length.
+
+    Yields text, passage, highest cosine, and where the first and last window begin; the
+    regions of one text and passage follow each other, from the highest cosine down.
+    """
+    if not near:
+        return
+    text, passage, begin, cosine = (np.concatenate(column) for column in zip(*near))
+    if not len(text):
+        return
+    order = np.lexsort((begin, passage, text))
+    text, passage, begin, cosine = text[order], passage[order], begin[order], cosine[order]
+    fresh = np.ones(len(text), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (passage[1:] != passage[:-1])
+    # A region ends one window's length after its start, so that a text full of near windows is not one region.
+    starts, at = [], 0
+    group_ends = np.append(np.flatnonzero(fresh)[1:], len(text))
+    for end in group_ends.tolist():
+        while at < end:
+            starts.append(at)
+            at += int(np.searchsorted(begin[at:end], begin[at] + WINDOW_WORDS, "right"))
+    starts = np.array(starts)
+    ends = np.append(starts[1:], len(text)) - 1
+    highest = np.maximum.reduceat(cosine, starts)
+    order = np.lexsort((-highest, passage[starts], text[starts]))
+    yield from zip(*(c[order].tolist() for c in (text[starts], passage[starts], highest, begin[starts], begin[ends])))
+
+
 def _search(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
             words, bounds = _words(batch.column("text"))
             found = [[], [], [], []]
-            best: dict[tuple[int, int], tuple[float, int]] = {}
-            for near in _candidates(words, bounds, passages):
-                for doc, item, begin, cosine in zip(*(column.tolist() for column in near)):
-                    best[doc, item] = max(best.get((doc, item), (0.0, 0)), (cosine, begin))
-            for (doc, item), (cosine, begin) in best.items():
+            passed = (-1, -1)
+            for doc, item, cosine, first, last in _regions([*_candidates(words, bounds, passages)]):
+                if (doc, item) == passed:
+                    continue
                 passage = passages.words[item]
-                around = words[max(bounds[doc], begin - len(passage)) : min(bounds[doc + 1], begin + WINDOW_WORDS + len(passage))].tolist()
-                share = ordered_share(passage, around)
+                around = words[max(bounds[doc], first - len(passage)) : min(bounds[doc + 1], last + WINDOW_WORDS + len(passage))].tolist()
                 answer = passages.answers[item]
-                if share >= LEAST_ORDERED and len(answer.intersection(around)) >= LEAST_ANSWER * len(answer):
+                if len(answer.intersection(around)) < LEAST_ANSWER * len(answer):
+                    continue
+                share = ordered_share(passage, around)
+                if share >= LEAST_ORDERED:
+                    passed = doc, item
                     for column, value in zip(found, (doc, passages.ids[item], cosine, share)):
                         column.append(value)
             rows = pa.array(found[0], pa.int64())
@@ -215,8 +246,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Needs doc_id and text of the documents, item_id and text of the benchmark. Words are
     runs of letters and digits in lower case. One row for each document and passage of
-    which at least LEAST_ORDERED of the words occur in order near the best window, with
-    half of the words of its last sentence. Null or empty texts and passages match nothing;
+    which at least LEAST_ORDERED of the words occur in order near any similar window, with
+    half of the words of its last sentence; cosine and share are those of the most similar
+    such place. Null or empty texts and passages match nothing;
     repeated rows are all reported.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")

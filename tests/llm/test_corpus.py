@@ -187,6 +187,15 @@ def test_leaks_of_long_passages_are_found(spark, texts):
     assert [(r.doc_id, r.item_id, r.ordered_share) for r in found] == [(90, 1, 1.0)]
 
 
+def test_leaks_are_found_beside_fragments_of_the_passage(spark, texts):
+    rng = random.Random(3)
+    start, end = (" ".join(f"{part}{k}" for k in range(16)) for part in ("start", "end"))
+    whole = f"{start}. {end}."
+    rows = texts + [(90, f"{whole} {sentence(rng, 100)} {start} {sentence(rng, 100)} {end}"), (91, f"{start} {sentence(rng, 100)} {end}")]
+    found = find_leaks(table(spark, rows), spark.createDataFrame([(1, whole)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.ordered_share) for r in found] == [(90, 1, 1.0)]
+
+
 def test_classifiers_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     weights = train_quality(docs.where("doc_id % 5 <> 0"), labels.selectExpr("doc_id", "quality AS label"))
