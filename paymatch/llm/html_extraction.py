@@ -1,19 +1,19 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-Two pages of a host are aligned by simple tree matching. Text that both hold at the
-same place is the host's template; the slot around the text that varies, leaving out
-menus, adverts and the like, is where its pages keep their content. Each page is then
-aligned with the first of the two, and the blocks of its slot are the main text.
+A place in a page is the path of block elements around it, with their class names, so
+that each layout of a host has places of its own. Text that nearly all pages with a place
+hold there is the host's template. The main text of a page is what varies, leaving out
+menus, adverts and the like; articles that vary are kept whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import pickle
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from typing import NamedTuple
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymatch.llm.text_arrays import slices
+from paymatch.sources.tables import write_and_reload
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,29 +51,32 @@ ASIDE_WORDS = frozenset(
     "masthead footer sidebar widget cookie cookies consent notice popup modal newsletter subscribe signup share sharing social "
     "related recommended comment comments disqus replies respond".split()
 )
-DEEPEST = 60
+# Text is a template where at least this share of the pages with its place hold it.
+TEMPLATE_SHARE = 0.8
 
 
-@dataclass(eq=False)
-class Node:
-    label: str
-    parent: Node | None = None
+class Place(NamedTuple):
+    path: int
     aside: bool = False
-    texts: dict[int, int] = field(default_factory=dict)  # hash and length of the blocks directly inside
-    children: list[Node] = field(default_factory=list)
+    unit: int = 0  # number of the outermost article around it, or else of the main element; 0 outside
+    in_article: bool = False
 
-    def within(self, region: Node) -> bool:
-        node = self
-        while node is not None and node is not region:
-            node = node.parent
-        return node is region
 
+def _hash(path: int, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8, salt=path.to_bytes(8, "big", signed=True)).digest(), "big", signed=True)
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+
+@lru_cache(maxsize=1 << 16)
+def _path(parent: int, tag: str, classes: str) -> int:
+    """Path of an element. Numbers in class names tell pages apart, not layouts; so do all classes of the body."""
+    words = "" if tag in ("html", "body") else " ".join(sorted(re.sub(r"\d+", "", classes).split()))
+    return _hash(parent, f"{tag} {words}")
+
+
+def _is_aside(tag: str, attributes: list[tuple[str, str]], in_article: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
-    for name, value in ATTRIBUTES.findall(attributes):
-        name, value = name.lower(), value.strip("\"'").lower()
+    for name, value in attributes:
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True
         if name == "role" and value in ASIDE_ROLES:
@@ -82,15 +86,12 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
-    """The tree of block elements, and all blocks of text in page order.
-
-    Neighbouring elements of one kind without children share a node, so that lists and
-    paragraphs align whatever their number.
-    """
-    root = node = Node("")
-    open_tags: list[tuple[str, Node]] = []
-    blocks: list[tuple[Node, str]] = []
+def parse(page: str) -> list[tuple[Place, str]]:
+    """All blocks of text in page order, each with its place."""
+    place = Place(0)
+    units = 0
+    open_tags: list[tuple[str, Place]] = []
+    blocks: list[tuple[Place, str]] = []
     held: list[str] = []
 
     def close() -> None:
@@ -98,8 +99,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
             if text:
-                node.texts[zlib.crc32(text.encode(errors="replace"))] = len(text)
-                blocks.append((node, text))
+                blocks.append((place, text))
 
     for token in TOKENS.finditer(page):
         if token["text"]:
@@ -114,102 +114,60 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if token["end"]:
             for at in range(len(open_tags) - 1, -1, -1):
                 if open_tags[at][0] == tag:
-                    node = open_tags[at][1]
+                    place = open_tags[at][1]
                     del open_tags[at:]
                     break
             continue
         if tag in EMPTY:
             continue
         if open_tags and open_tags[-1][0] in IMPLIED_END and open_tags[-1][0] in ("p", tag):
-            node = open_tags.pop()[1]
-        open_tags.append((tag, node))
-        if len(open_tags) > DEEPEST:
-            continue
-        in_article = any(t in ARTICLES for t, _ in open_tags)
-        aside = node.aside or (bool(token["attributes"]) or tag in ASIDE_TAGS or tag == "header") and _is_aside(tag, token["attributes"], in_article)
-        before = node.children[-1] if node.children else None
-        if before and before.label == tag and before.aside == aside and not before.children and tag not in ARTICLES:
-            node = before
-        else:
-            node.children.append(Node(tag, node, aside))
-            node = node.children[-1]
+            place = open_tags.pop()[1]
+        open_tags.append((tag, place))
+        attributes = [(n.lower(), v.strip("\"'").lower()) for n, v in ATTRIBUTES.findall(token["attributes"])] if token["attributes"] else []
+        unit, in_article = place.unit, place.in_article or tag == "article"
+        if (tag == "article" and not place.in_article) or (tag == "main" and not unit):
+            units += 1
+            unit = units
+        aside = place.aside or _is_aside(tag, attributes, unit > 0)
+        place = Place(_path(place.path, tag, next((v for n, v in attributes if n == "class"), "")), aside, unit, in_article)
     close()
-    return root, blocks
-
-
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-keeping match of nodes with equal labels."""
-    if a.label != b.label or a.aside != b.aside:
-        return 0, []
-    rows, columns = len(a.children), len(b.children)
-    found = [[match_trees(x, y) for y in b.children] for x in a.children]
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows):
-        for j in range(columns):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + found[i][j][0])
-    pairs, i, j = [(a, b)], rows, columns
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i][j][1]
-    return best[rows][columns] + 1, pairs
-
-
-@lru_cache(maxsize=512)
-def learn_wrapper(first: bytes, second: bytes) -> tuple[Node, Node | None, frozenset[int]]:
-    """A host's example tree, its content slot (None if nothing varies) and its template text."""
-    a, b = pickle.loads(first), pickle.loads(second)
-    constant: set[int] = set()
-    slot = None
-    for x, y in match_trees(a, b)[1]:
-        constant |= x.texts.keys() & y.texts.keys()
-        if x.aside or x.texts.keys() == y.texts.keys():
-            continue
-        if slot is None:
-            slot = x
-        while not x.within(slot):
-            slot = slot.parent
-    around = slot
-    while around is not None and around.label not in ARTICLES:
-        around = around.parent
-    return a, around or slot, frozenset(constant)
-
-
-def main_text(page: str, first: bytes, second: bytes) -> str:
-    """Blocks of the page's content slot, joined by empty lines."""
-    root, blocks = parse(page)
-    example, slot, constant = learn_wrapper(first, second)
-    region = next((y for x, y in match_trees(example, root)[1] if x is slot), None)
-    template = constant
-    if region is None or region.label not in ARTICLES:
-        # A page's own article mark is better evidence than a slot without one.
-        own = next((n for n, _ in blocks if not n.aside and _article_of(n)), None)
-        region = _article_of(own) if own else region or root
-    if region.label in ARTICLES:
-        template = frozenset()  # copies of an article repeat its text
-    return "\n\n".join(
-        text for node, text in blocks
-        if not node.aside and node.within(region) and (not template or zlib.crc32(text.encode(errors="replace")) not in template)
-    )
-
-
-def _article_of(node: Node | None) -> Node | None:
-    found = None
-    while node is not None:
-        found = node if node.label in ARTICLES else found
-        node = node.parent
-    return found
+    return blocks
+
+
+def main_text(page: str, template: frozenset[int]) -> str:
+    """The page's own blocks, joined by empty lines; ``template`` has hashes of its host's text."""
+    blocks = [(place, text) for place, text in parse(page) if not place.aside]
+    own = [_hash(place.path, text) not in template for place, text in blocks]
+    units = {place.unit for place, _ in blocks if place.unit}
+    if units:
+        # Copies of an article repeat its text, so one that varies anywhere is kept whole, and all are if none does.
+        units = {place.unit for (place, _), new in zip(blocks, own) if new and place.unit} or units
+        own = [place.unit in units for place, _ in blocks]
+    return "\n\n".join(text for (_, text), kept in zip(blocks, own) if kept)
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of each page, and what text they hold; a place itself has no text."""
     for whole in batches:
         for batch in slices(whole, "html"):
-            trees = [pickle.dumps(parse(page or "")[0], 5) for page in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("pick"), pa.array(trees, pa.binary())], ["host", "pick", "tree"])
+            found = []
+            for page in batch.column("html").to_pylist():
+                blocks = [(place.path, text) for place, text in parse(page or "") if not place.aside]
+                found.append([{"path": p, "text": t} for p, t in {(p, None) for p, _ in blocks} | {(p, _hash(p, t)) for p, t in blocks}])
+            held = pa.array(found, pa.list_(pa.struct([("path", pa.int64()), ("text", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), held], ["host", "page", "held"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Hashes of the template text of each host that has any: host and template."""
+    outlines = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(_outline, "host string, page long, held array<struct<path: long, text: long>>")
+    held = outlines.dropDuplicates(["host", "page"]).select("host", F.inline("held"))
+    counts = held.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
+    # Text of a single page is no template, and most text is such.
+    counts = write_and_reload(counts.where("n > 1"), "page-places")
+    places = counts.where("text IS NULL").select("host", "path", F.col("n").alias("pages"))
+    common = counts.where("text IS NOT NULL").join(places, ["host", "path"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return common.groupBy("host").agg(F.collect_set("text").alias("template"))
 
 
 def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,8 +180,8 @@ def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "packed"):
-            columns = (batch.column(c).to_pylist() for c in ("packed", "first", "second"))
-            texts = [main_text(zlib.decompress(page).decode(), first, second) for page, first, second in zip(*columns)]
+            columns = (batch.column(c).to_pylist() for c in ("packed", "template"))
+            texts = [main_text(zlib.decompress(page).decode(), frozenset(template or ())) for page, template in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -238,16 +196,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded, white space within a block becomes one space and blocks are joined by an
     empty line. A null or empty page, or one without content, has an empty text. Pages
     without a host form one group; a host's only page, or pages that are all equal, show
-    no variation and are read by their own article marks. Repeated rows are all returned.
+    no variation and have no template. Repeated rows are all returned.
 
-    The two examples of a host are its pages of least and greatest hash, found by a
-    partially aggregated minimum over small outlines of the pages, so a host may hold any
-    share of all pages. Pages travel to their host's examples compressed.
+    Places and text are counted over all different pages of a host, partially aggregated,
+    so a host may hold any share of all pages. Pages travel to their host's template
+    compressed.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
-    outlines = pages.select("host", F.xxhash64("html").alias("pick"), "html").mapInArrow(_outline, "host string, pick long, tree binary")
-    tree = F.struct("pick", "tree")
-    hosts = outlines.groupBy("host").agg(F.min(tree).alias("first"), F.max(tree).alias("second"))
-    hosts = hosts.select("host", F.col("first.tree").alias("first"), F.col("second.tree").alias("second"))
     packed = pages.mapInArrow(_deflate, "page_id long, url string, host string, packed binary")
-    return packed.join(hosts, "host").mapInArrow(_extract, "page_id long, url string, text string")
+    return packed.join(host_templates(pages), "host", "left").mapInArrow(_extract, "page_id long, url string, text string")

@@ -159,6 +159,19 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got == {1: "Café\n\nOne two three\n\nFour", 2: "Own words x", 3: "Own words y", 4: "", 5: "<p", None: ""}
 
 
+def test_templates_are_learned_from_all_pages_of_a_host(spark):
+    page = "<div class='old'><p>Menu</p><h2>{}</h2><ul><li>{}</li></ul><p>{}</p></div>"
+    second = "<section><p>Other menu</p><p>{}</p></section>"
+    sides = "<article><p>{}</p></article><article><p>{}</p></article><article><p>Offer</p></article>"
+    pages = [page.format("Shared", "same", "one"), page.format("Shared", "same", "two")]  # near copies
+    pages += [page.format(f"Title {k}", f"item {k}", f"text {k}") for k in range(4)] + [second.format(k) for k in "xyz"]
+    rows = [(k, "http://a.example/", p) for k, p in enumerate(pages)]
+    rows += [(20 + k, "http://b.example/", sides.format(f"a{k}", f"b{k}")) for k in range(2)]
+    got = {r.page_id: r.text.split("\n\n") for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {0: ["Shared", "same", "one"], 1: ["Shared", "same", "two"]} | {k + 2: [f"Title {k}", f"item {k}", f"text {k}"] for k in range(4)}
+    assert got == want | {6: ["x"], 7: ["y"], 8: ["z"], 20: ["a0", "b0"], 21: ["a1", "b1"]}
+
+
 def test_subwords_equal_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = read_vocabulary(path), sentencepiece.SentencePieceProcessor(model_file=path)
