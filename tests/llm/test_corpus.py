@@ -172,6 +172,12 @@ def test_templates_are_learned_from_all_pages_of_a_host(spark):
     assert got == want | {6: ["x"], 7: ["y"], 8: ["z"], 20: ["a0", "b0"], 21: ["a1", "b1"]}
 
 
+def test_menus_are_left_out_at_any_depth(spark):
+    page = "<div>" * 70 + "<p>Text</p><nav>Home</nav>" + "</div>" * 70
+    found = extract_main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string"))
+    assert [r.text for r in found.collect()] == ["Text"]
+
+
 def test_subwords_equal_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = read_vocabulary(path), sentencepiece.SentencePieceProcessor(model_file=path)
