@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,44 +41,63 @@ NOTICES = (
 )
 
 
-def _bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words; words are lower-case runs of letters and digits."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+# Full licence texts, named by SPDX identifier.
+FULL_TEXTS = tuple((path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")))
+
+
+def _words_by_line(text: Column) -> Column:
+    """Lower-case runs of letters and digits, with one space or more between them; lines are kept."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+
 
+def _bigrams(words_by_line: Column) -> Column:
+    """Pairs of neighbouring words, also across lines."""
+    words = F.split(F.trim(F.regexp_replace(words_by_line, r"\s+", " ")), " ")
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
 
-def notice_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+
+def notice_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES + FULL_TEXTS) -> DataFrame:
+    """The word pairs that occur once in each notice: their place, their number and the notice's length in pairs."""
     table = spark.createDataFrame([(k, *n) for k, n in enumerate(notices)], "notice int, license string, notice_text string")
-    return table.withColumn("pairs", _bigrams(F.col("notice_text"))).withColumn("notice_size", F.size("pairs"))
+    pairs = table.withColumn("pairs", _bigrams(_words_by_line(F.col("notice_text"))))
+    pairs = pairs.select("notice", "license", F.size("pairs").alias("span"), F.posexplode("pairs").alias("at", "pair"))
+    once = pairs.groupBy("notice", "license", "span", "pair").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n = 1").drop("n")
+    return once.withColumn("notice_size", F.count("*").over(Window.partitionBy("notice")))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
-    """Licence notices found: doc_id, line_no, license and score, one row for each line.
-
-    Needs columns doc_id and text. Each line, and each text of several lines as a whole
-    (line_no 0), is compared with the templates by the Dice coefficient of their sets of
-    word bigrams; the best template of at least ``least`` is reported, ties going to the
-    earlier one. Two sets can only reach that score if their sizes are within a factor of
-    ``(2 - least) / least``; other templates are left out before any pair is counted.
-    Null, empty and one-word texts have no bigrams and no notices. Repeated rows are
-    reported once.
+    """Licence notices found: doc_id, line_no, license and score, one row for each line where one begins.
+
+    Needs columns doc_id and text. Notices may be wrapped over lines, stand within a
+    paragraph or fill the document; line_no is 0 in a text of one line. A stretch of text is
+    compared with a notice by the Dice coefficient of their word pairs, counting those that
+    occur once in the notice and lie in the text about where the notice has them; the best
+    notice of at least ``least`` is reported, ties going to the longer one. Null, empty and
+    one-word texts have no pairs and no notices. Repeated rows are reported once.
     """
-    spread = (2 - least) / least
-    bounds = templates.agg(F.min("notice_size"), F.max("notice_size")).first()  # of the fixed template list
-    lines = documents.select(
-        F.col("doc_id"), text_key(F.col("text")).alias("text_key"),
-        F.posexplode(F.concat(F.array("text"), F.when(F.instr("text", "\n") > 0, F.split("text", "\n")).otherwise(F.array().cast("array<string>")))).alias("line_no", "line"),
-    )
-    # A set of n word pairs takes more than 3 * n characters; that spares long texts the splitting.
-    lines = lines.where(F.length("line") >= 3)
-    sized = lines.withColumn("pairs", _bigrams(F.col("line"))).withColumn("size", F.size("pairs"))
-    sized = sized.where(F.col("size").between(bounds[0] / spread, bounds[1] * spread))
-    pairs = sized.select("doc_id", "text_key", "line_no", "size", F.explode("pairs").alias("pair"))
-    known = templates.select("notice", "license", "notice_size", F.explode("pairs").alias("pair"))
-    shared = pairs.join(F.broadcast(known), "pair").where(F.col("size").between(F.col("notice_size") / spread, F.col("notice_size") * spread))
-    scored = shared.groupBy("doc_id", "text_key", "line_no", "size", "notice", "license", "notice_size").agg(
-        (2 * F.count_distinct("pair") / (F.col("size") + F.col("notice_size"))).alias("score")
+    # To reach that score, a text must share this part of a notice's pairs, so it has one of any larger rest.
+    needed = least / (2 - least)
+    longest = F.row_number().over(Window.partitionBy("notice").orderBy(F.desc(F.length("pair")), "pair"))
+    marks = templates.withColumn("rank", longest).where(F.col("rank") <= F.floor((1 - needed) * F.col("notice_size") + 1e-6) + 1)
+    marks = [r.pair for r in marks.select("pair").distinct().collect()]  # of the fixed template list
+    texts = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), _words_by_line(F.col("text")).alias("words"))
+    texts = texts.withColumn("pairs", _bigrams(F.col("words"))).where(F.arrays_overlap("pairs", F.lit(marks)))
+    count = lambda line: F.when(F.trim(line) == "", 0).otherwise(F.size(F.split(F.trim(line), " +")))
+    lines = F.flatten(F.transform(F.split("words", "\n"), lambda line, k: F.array_repeat(k + 1, count(line))))
+    lines = F.when(F.instr("words", "\n") > 0, lines).otherwise(F.array_repeat(F.lit(0), F.size("pairs")))
+    placed = texts.select("doc_id", "text_key", F.posexplode(F.arrays_zip(F.col("pairs").alias("pair"), lines.alias("line_no"))).alias("place", "found"))
+    placed = placed.select("doc_id", "text_key", "place", F.col("found.pair").alias("pair"), F.col("found.line_no").alias("line_no"))
+    shared = placed.join(F.broadcast(templates), "pair")
+    # Pairs of one copy imply nearly the same start; stretches overlap by half, so words put in or left out part none.
+    stretch = F.floor((F.col("place") - F.col("at")) / F.greatest(F.col("span") / 2, F.lit(1)))
+    shared = shared.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    found = shared.groupBy("doc_id", "text_key", "notice", "license", "notice_size", "span", "stretch").agg(
+        F.count_distinct("at").alias("n"),
+        (F.max("place") - F.min("place") + 1).alias("length"),
+        F.min(F.struct("at", "place", "line_no")).alias("first"),
     )
-    best = F.row_number().over(Window.partitionBy("doc_id", "text_key", "line_no").orderBy(F.desc("score"), "notice"))
-    return scored.where(F.col("score") >= least).withColumn("best", best).where("best = 1").select("doc_id", "line_no", "license", "score")
+    size = F.least(F.col("length") * F.col("notice_size") / F.col("span"), F.col("notice_size"))
+    scored = found.withColumn("score", F.least(2 * F.col("n") / (size + F.col("notice_size")), F.lit(1.0))).where(F.col("score") >= least)
+    scored = scored.withColumn("line_no", F.col("first.line_no"))
+    best = F.row_number().over(Window.partitionBy("doc_id", "text_key", "line_no").orderBy(F.desc("score"), F.desc("n"), "notice"))
+    return scored.withColumn("best", best).where("best = 1").select("doc_id", "line_no", "license", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from paymatch.llm.components import connected_components
 from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
-from paymatch.llm.license_scan import notice_templates, scan_licenses
+from paymatch.llm.license_scan import FULL_TEXTS, NOTICES, notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates, parity_sketch
 from paymatch.llm.quality import score_quality, train_quality
 from paymatch.llm.sharding import shuffle_into_shards
@@ -151,6 +152,17 @@ def test_licenses_are_found_in_lines(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_licenses_are_found_in_wrapped_and_longer_texts(spark):
+    notices = dict(NOTICES[::-1])
+    filler = " ".join(WORDS * 5)
+    header = "\n".join(f" * {line}" for line in textwrap.wrap(notices["GPL-3.0-or-later"], 60))
+    rows = [(1, f"int x;\n/*\n{header}\n */\n{filler}"), (2, f"{filler}. Released under the MIT License. {filler}")]
+    rows += [(10 + k, f"{filler}\n{text}") for k, (_, text) in enumerate(FULL_TEXTS)]
+    found = {(r.doc_id, r.line_no, r.license) for r in scan_licenses(table(spark, rows), notice_templates(spark)).collect()}
+    assert {(1, 3, "GPL-3.0-or-later"), (2, 0, "MIT")} == {r for r in found if r[0] < 10}
+    assert {(10 + k, name) for k, (name, _) in enumerate(FULL_TEXTS)} <= {(i, name) for i, _, name in found}
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = "<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>Caf&eacute;</h1><p>One <b>two</b>\n three<p>Four</article><div class='comments'>Nice!</div><footer>f</footer></body>"
     plain = "<div><p>Menu of all pages</p><p>Own words {}</p></div><script>var a='<p>no</p>'</script>"
