@@ -12,12 +12,14 @@ from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates
-from paymatch.llm.quality import score_quality, train_quality
+from paymatch.llm.projection_forest import nearest_by_cosine
+from paymatch.llm.quality import text_quality, train_quality
 from paymatch.llm.repeated_text import remove_repeated_text
 from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.subword import encode_documents, read_vocabulary
 from paymatch.llm.tables import read
 from paymatch.llm.topk_search import top_k
+from paymatch.llm.whitening import whitened_components
 from paymatch.sources.tables import write_and_reload
 
 SHARDS = 24
@@ -52,6 +54,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five near neighbours by cosine for every fiftieth vector, over all others."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_by_cosine(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight leading components of all, in units of their deviation.
+
+    ``deviation`` is null where it does not fit a long; ``exact_deviation`` always holds it.
+    """
+    found = whitened_components(read(spark, folder, "embeddings"), 8)
+    return found.select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened", "explained", "identity_error", F.col("deviation").alias("exact_deviation"),
+    )
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents, by line."""
     return scan_licenses(read(spark, folder, "documents"), notice_templates(spark))
@@ -65,7 +85,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     documents = read(spark, folder, "documents")
     labels = read(spark, folder, "labels").where(_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(documents, train_quality(documents, labels), ["doc_id"])
+    scored = documents.select("doc_id", text_quality("text", train_quality(documents, labels)).alias("score"))
     return scored.select(
         "doc_id",
         F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),

@@ -8,16 +8,17 @@ noise and tables show in the n-grams.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymatch.llm.text_arrays import AS_WRITTEN, WORDS_AND_MARKS, ngram_hashes, slices, token_hashes
 
 WEIGHTS = 1 << 18
+# Texts are cut into words in parts of this size, which bounds the memory of a task.
+SLICE_BYTES = 1 << 19
 MAX_EXAMPLES = 6000
 EPOCHS = 4
 # Follow-the-regularised-leader: learning rate, its smoothing, and the L1 and L2 penalties.
@@ -46,7 +47,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", SLICE_BYTES):
             found, starts = _features(batch.column("text"))
             rows = [found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -93,23 +94,24 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.frombuffer(row.weights, np.float32) if row else np.zeros(WEIGHTS + 1, np.float32)
 
 
-def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "_text"):
-            found, starts = _features(batch.column("_text"))
-            sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
-            total = GAIN * np.diff(sums[starts]) / np.maximum(np.diff(starts), 1) + weights[-1]
-            scores = pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-            names = [c for c in batch.schema.names if c != "_text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), scores], [*names, "score"])
+def _score(texts: pa.Array, weights: np.ndarray) -> pa.Array:
+    scores = []
+    for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
+        found, starts = _features(batch.column("text"))
+        sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
+        total = GAIN * np.diff(sums[starts]) / np.maximum(np.diff(starts), 1) + weights[-1]
+        scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+    return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray, keys: list[str]) -> DataFrame:
-    """The columns ``keys`` of every document and its score, from 0 to 1 (higher is better).
+def text_quality(text: Column | str, weights: np.ndarray) -> Column:
+    """The score of each text, from 0 to 1 (higher is better).
 
-    The score is the dot product of the weights with the text's n-gram shares; a null or
-    empty text has none and gets the score of the bias.
+    It is the dot product of the weights with the text's n-gram shares; a null or empty text
+    has none and gets the score of the bias. Only the texts go to Python, and only scores return.
     """
-    rows = documents.select(*keys, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
-    return rows.mapInArrow(partial(_score, weights=weights), f"{schema}, score double")
+
+    def score(texts: pa.Array) -> pa.Array:
+        return _score(texts, weights)
+
+    return F.arrow_udf(score, "double")(text)

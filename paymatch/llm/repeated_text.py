@@ -32,6 +32,8 @@ CORE = ANCHOR + SPAN // 2
 CORE_MARK = b"\xff"  # in no UTF-8 text
 SHORT = WINDOW - CORE + 1  # symbols of a window with its core marked
 BLOCK_FRAGMENTS = 1024
+# Texts are hashed in parts of this size; a task needs about a hundred times as much memory.
+SLICE_BYTES = 1 << 19
 # An anchor with more fragments than this is not indexed in one task; its windows are grouped by hash.
 MAX_INDEXED = 4096
 PLACE = ["doc", "text_key", "start"]
@@ -48,7 +50,7 @@ def _least_of_next(values: np.ndarray, width: int) -> np.ndarray:
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", SLICE_BYTES):
             data, offsets = utf8(batch.column("text"))
             if len(data) < WINDOW:
                 continue
@@ -80,7 +82,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted fragments of each document, cut into windows that start far from or near the anchor."""
     for whole in batches:
-        for batch in slices(whole, "text"):
+        for batch in slices(whole, "text", SLICE_BYTES):
             data, offsets = utf8(batch.column("text"))
             wanted = batch.column("wanted")
             row = np.repeat(np.arange(len(wanted)), np.asarray(pc.list_value_length(wanted)))

@@ -19,7 +19,7 @@ from paymatch.llm.html_extraction import extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import FULL_TEXTS, NOTICES, notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates, parity_sketch
-from paymatch.llm.quality import score_quality, train_quality
+from paymatch.llm.quality import text_quality, train_quality
 from paymatch.llm.sharding import shuffle_into_shards
 from paymatch.llm.subword import PieceTransducer, encode_documents, read_vocabulary
 from paymatch.llm.suffix_index import suffix_order
@@ -230,7 +230,7 @@ def test_leaks_are_found_beside_fragments_of_the_passage(spark, texts):
 def test_classifiers_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     weights = train_quality(docs.where("doc_id % 5 <> 0"), labels.selectExpr("doc_id", "quality AS label"))
-    scored = score_quality(docs.where("doc_id % 5 = 0"), weights, ["doc_id"]).join(labels, "doc_id").collect()
+    scored = docs.where("doc_id % 5 = 0").withColumn("score", text_quality("text", weights)).join(labels, "doc_id").collect()
     assert np.mean([(r.score >= 0.3) == r.quality for r in scored]) > 0.9
     model = train_language_id(docs.where("doc_id % 4 <> 0"))
     found = predict_language(docs.where("doc_id % 4 = 0"), model, ["lang"]).collect()
