@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.jobs import KEEP_SCORE, vocabulary_path
 from paymatch.llm.near_duplicates import near_duplicates
-from paymatch.llm.quality import score_quality, train_quality
+from paymatch.llm.quality import text_quality, train_quality
 from paymatch.llm.repeated_text import remove_repeated_text
 from paymatch.llm.subword import encode_documents, read_vocabulary
 from paymatch.llm.tables import only_keys, read, without_keys
@@ -18,8 +18,7 @@ from paymatch.sources.tables import write_and_reload
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, train_quality(docs, labels), docs.columns)
-    return scored.where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
+    return docs.where(text_quality("text", train_quality(docs, labels)) >= KEEP_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
