@@ -28,7 +28,9 @@ LEAF_SAMPLE = 256
 # The sampled queries that set the number of leaves, and the share of neighbours these must hold.
 TRIALS = 256
 RECALL = 0.96
+# Vectors meet in packs of this size, and this many results are held before they are thinned out.
 PACK = 2048
+HELD = 1 << 20
 PACKED = "leaf int, ids binary, vectors binary"
 
 
@@ -119,61 +121,93 @@ class Forest:
             yield found
 
 
-def _grow(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    rows = pa.chunked_array([b.column("embedding") for b in batches], pa.list_(pa.float64())).combine_chunks()
-    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Forest.grow(_unit(dense(rows)), k))])], ["forest"])
+def _grow(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
+    rows = np.concatenate([np.zeros((0, width)), *(dense(b.column("embedding"), width) for b in batches)])
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Forest.grow(_unit(rows), k))])], ["forest"])
 
 
-def _packs(leaves: np.ndarray, owner: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Vectors gathered by leaf, so that few rows are shuffled; ``owner`` is each entry's vector."""
-    order = np.argsort(leaves, kind="stable")
-    cuts = np.flatnonzero(np.diff(leaves[order])) + 1
-    for part in np.split(order, cuts):
-        for at in range(0, len(part), PACK):
-            own = owner[part[at : at + PACK]]
-            columns = [pa.array([leaves[part[0]]], pa.int32()), pa.array([ids[own].tobytes()]), pa.array([rows[own].tobytes()])]
-            yield pa.RecordBatch.from_arrays(columns, ["leaf", "ids", "vectors"])
+def _pack(leaf: int, ids: bytes, vectors: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([leaf], pa.int32()), pa.array([ids]), pa.array([vectors])], ["leaf", "ids", "vectors"])
 
 
-def _file(batches: Iterator[pa.RecordBatch], forest: Forest, asking: bool) -> Iterator[pa.RecordBatch]:
+def _file(batches: Iterator[pa.RecordBatch], forest: Forest, kind: str, asking: bool) -> Iterator[pa.RecordBatch]:
     """Vectors under their own leaves, or (``asking``) under the leaves that they visit."""
-    width = forest.directions.shape[2]
     for batch in batches:
         if not batch.num_rows:
             continue
         ids = np.asarray(batch.column("vec_id"))
-        rows = dense(batch.column("embedding"))
-        unit = _unit(rows)[:, :width]
-        unit = np.pad(unit, ((0, 0), (0, width - unit.shape[1])))
-        found = list(forest.visits(unit)) if asking else forest.leaf_of(unit)
+        rows = dense(batch.column("embedding"), forest.directions.shape[2])
+        found = list(forest.visits(_unit(rows))) if asking else forest.leaf_of(_unit(rows))
         owner = np.repeat(np.arange(len(ids)), [len(f) for f in found])
-        yield from _packs(np.concatenate(found), owner, ids, rows)
+        leaves = np.concatenate(found)
+        order = np.argsort(leaves, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+            yield _pack(leaves[part[0]], ids[owner[part]].tobytes(), rows[owner[part]].astype(kind).tobytes())
 
 
-def _unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
-    found = np.frombuffer(ids, np.int64)
-    return found, np.frombuffer(vectors).reshape(len(found), -1)
-
-
-def _rank(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The nearest ``k`` of a pack of candidates for each query of a pack."""
+def _fill_packs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join the packs of each leaf, which follow one another, to packs of PACK vectors of ``size`` bytes."""
+    leaf, ids, vectors = None, b"", b""
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["leaf"] != leaf:
+                if ids:
+                    yield _pack(leaf, ids, vectors)
+                leaf, ids, vectors = row["leaf"], b"", b""
+            ids, vectors = ids + row["ids"], vectors + row["vectors"]
+            while len(ids) >= 8 * PACK:
+                yield _pack(leaf, ids[: 8 * PACK], vectors[: size * PACK])
+                ids, vectors = ids[8 * PACK :], vectors[size * PACK :]
+    if ids:
+        yield _pack(leaf, ids, vectors)
+
+
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The first ``k`` results of each query; a vector that several trees yield counts once."""
+    query, other, score = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((-score, other, query))
+    query, other, score = query[order], other[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (other[1:] != other[:-1])
+    query, other, score = query[new], other[new], score[new]
+    order = np.lexsort((other, -score, query))
+    query, other, score = query[order], other[order], score[order]
+    near = np.ones(len(query), bool)
+    near[k:] = query[k:] != query[:-k]
+    return query[near], other[near], score[near]
+
+
+def _rank(batches: Iterator[pa.RecordBatch], k: int, kind: str) -> Iterator[pa.RecordBatch]:
+    """The nearest ``k`` of all candidates that a task sees for each query."""
+    held: list[tuple[np.ndarray, ...]] = []
+    count = 0
     for batch in batches:
         for row in batch.to_pylist():
-            queries, asked = _unpack(row["query_ids"], row["query_vectors"])
-            ids, rows = _unpack(row["ids"], row["vectors"])
-            width = max(asked.shape[1], rows.shape[1])
-            asked, rows = (np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in (asked, rows))
-            lengths = np.sqrt((asked * asked).sum(1)), np.sqrt((rows * rows).sum(1))
+            queries, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
+            asked, rows = (np.frombuffer(row[c], kind).reshape(len(i), -1).astype(float) for c, i in (("query_vectors", queries), ("vectors", ids)))
             near = _unit(asked) @ _unit(rows).T
             near[queries[:, None] == ids] = -2
+            least = np.full(len(queries), -1.5)
             if len(ids) > k:
                 # Products of whole blocks may differ in their last bits, so near ties stay in.
-                least = np.partition(near, -k, axis=1)[:, -k] - 1e-12
-            else:
-                least = np.full(len(queries), -1.5)
-            at, other = np.nonzero((near >= least[:, None]) & (near > -1.5))
+                least = np.maximum(np.partition(near, -k, axis=1)[:, -k] - 1e-12, least)
+            at, other = np.nonzero(near >= least[:, None])
+            lengths = [np.sqrt((v * v).sum(1)) for v in (asked, rows)]
             score = (asked[at] * rows[other]).sum(1) / (lengths[0][at] * lengths[1][other])
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (queries[at], ids[other], score)], ["query_id", "vec_id", "score"])
+            held.append((queries[at], ids[other], score))
+            count += len(at)
+            if count > HELD:
+                held = [_best(held, k)]
+                count = len(held[0][0])
+                if count > HELD // 2:
+                    yield _results(held[0])
+                    held, count = [], 0
+    if held:
+        yield _results(_best(held, k))
+
+
+def _results(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
 
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -195,14 +229,22 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Dat
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     index = index.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
 
-    sample = index.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLE).select(F.col("embedding").cast("array<double>"))
-    grown = sample.repartition(1).mapInArrow(partial(_grow, k=k), "forest binary").first()
-    forest = pickle.loads(grown.forest) if grown else Forest.grow(np.zeros((0, 0)), k)
+    sizes = index.select(F.size("embedding").alias("n")).union(asked.select(F.size("embedding")))
+    width = sizes.agg(F.max("n")).first()[0] or 0
+    sample = index.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLE).select("embedding")
+    grown = sample.repartition(1).mapInArrow(partial(_grow, width=width, k=k), "forest binary").first()
+    forest = pickle.loads(grown.forest) if grown else Forest.grow(np.zeros((0, width)), k)
+
+    # Packs travel in the precision of the table.
+    kind = "f4" if all("array<float>" in dict(t.dtypes).values() for t in (index, asked)) else "f8"
+    fill = partial(_fill_packs, size=width * int(kind[1]))
+
+    def filed(rows: DataFrame, asking: bool) -> DataFrame:
+        packs = rows.select("vec_id", "embedding").mapInArrow(partial(_file, forest=forest, kind=kind, asking=asking), PACKED)
+        return packs.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(fill, PACKED)
 
-    filed = index.select("vec_id", "embedding").mapInArrow(partial(_file, forest=forest, asking=False), PACKED)
-    asked = asked.distinct().mapInArrow(partial(_file, forest=forest, asking=True), PACKED)
-    pairs = filed.join(asked.toDF("leaf", "query_ids", "query_vectors"), "leaf").drop("leaf")
-    found = pairs.mapInArrow(partial(_rank, k=k), "query_id long, vec_id long, score double")
+    pairs = filed(index, False).join(filed(asked.distinct(), True).toDF("leaf", "query_ids", "query_vectors"), "leaf")
+    found = pairs.drop("leaf").mapInArrow(partial(_rank, k=k, kind=kind), "query_id long, vec_id long, score double")
     found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
