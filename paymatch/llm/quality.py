@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from paymatch.llm.text_arrays import AS_WRITTEN, WORDS_AND_MARKS, ngram_hashes, slices, token_hashes
 
 WEIGHTS = 1 << 18
-# Texts are cut into words in parts of this size, which bounds the memory of a task.
-SLICE_BYTES = 1 << 19
 MAX_EXAMPLES = 6000
 EPOCHS = 4
 # Follow-the-regularised-leader: learning rate, its smoothing, and the L1 and L2 penalties.
@@ -47,7 +45,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in slices(whole, "text", SLICE_BYTES):
+        for batch in slices(whole, "text"):
             found, starts = _features(batch.column("text"))
             rows = [found[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -96,7 +94,7 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
 def _score(texts: pa.Array, weights: np.ndarray) -> pa.Array:
     scores = []
-    for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
+    for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
         found, starts = _features(batch.column("text"))
         sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
         total = GAIN * np.diff(sums[starts]) / np.maximum(np.diff(starts), 1) + weights[-1]

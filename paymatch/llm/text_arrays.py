@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+# Texts are worked on in parts of this size. A task needs up to a hundred times as much
+# memory, and Python keeps it for later stages; smaller parts are hardly slower.
+SLICE_BYTES = 1 << 18
 SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
 
 # Byte classes: 0 separates tokens; a token is a run of bytes of one other class.
