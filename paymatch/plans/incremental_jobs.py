@@ -11,25 +11,19 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paymatch.operators import clean, incremental, match
 from paymatch.plans.run import Reconciliation
 from paymatch.session import new_table_path
-from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, Inputs, read_parquet
+from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, Inputs, if_present, read_parquet, write_and_reload
 
 DEFAULT_PERIOD = "quarter"
 RESTART_COLUMNS = ["outcome", "source", "priority", "row_key", "reference", "statement_amount", "ledger_amount"]
 
 
-def _periods(frames: list[DataFrame], unit: str) -> list:
-    """Distinct load periods, oldest first (one small row per period)."""
-    loads = reduce(DataFrame.unionByName, [f.select(F.date_trunc(unit, "loaded_at").alias("p")) for f in frames])
-    return sorted(r["p"] for r in loads.distinct().collect() if r["p"] is not None)
-
-
 def _loads_by_period(frames: list[DataFrame], unit: str) -> list[tuple]:
     """Each load period, oldest first, with the row count and a checksum of its loads."""
     load = F.xxhash64("file_name", "loaded_at").cast("decimal(38,0)")
@@ -48,37 +42,60 @@ def _period_end(period, unit: str) -> tuple[str, str]:
 def ledger_upsert(
     spark: SparkSession, folder: str, state_dir: str | None = None, unit: str = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Merge ledger export loads, in time order, into a persisted cleaned ledger.
+    """Merge ledger export files, in the order they were first loaded, into a persisted cleaned ledger.
 
-    A load is one file at one load time. Each commit names a batch folder with the loads
-    it applied and their null-reference rows, so a load counts as applied, and its rows as
-    rejected, exactly when its merge is committed. Later loads of a period that was
-    applied before are merged like any others.
+    Each commit names a batch folder with the files it applied, the number and a checksum of
+    their rows, and their null-reference rows. So a file counts as applied, and its rows as
+    rejected, exactly when its merge is committed; a file that now holds other rows than
+    those applied is merged again, whatever its load time.
     """
     inputs = Inputs(spark, folder)
     rows = clean.ledger_rows(inputs.ledger())
     template = rows.select(*incremental.LEDGER_STATE_COLUMNS).limit(0)
     table = incremental.VersionedTable(spark, state_dir or new_table_path(spark, "ledger_table"), template.schema)
-    load = ["file_name", "loaded_at"]
-    batches = sorted(table.tags())
-    if batches:
-        applied = read_parquet(spark, *(f"{b}/loads" for b in batches)).alias("a")
-        known = [F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in load]
-        rows = rows.alias("r").join(applied, reduce(Column.__and__, known), "left_anti")
-    period = F.date_trunc(unit, "loaded_at")
-    for p in _periods([rows], unit):
-        new = rows.where(period == F.lit(p))
+    files = rows.groupBy("file_name").agg(
+        F.date_trunc(unit, F.min("loaded_at")).alias("period"),
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("checksum"),
+    )
+    applied = _batch_rows(table, "files")
+    if applied is not None:
+        files = files.join(applied.select("file_name", "n", "checksum"), ["file_name", "n", "checksum"], "left_anti")
+    files = write_and_reload(files, "ledger_files")
+    for p in _known_periods(files):
         batch = f"{table.base}/batch-{uuid.uuid4().hex[:12]}"
-        new.select(*load).distinct().write.parquet(f"{batch}/loads")
+        own = files.where(F.col("period") == F.lit(p)).drop("period")
+        new = rows.join(own.select("file_name"), "file_name", "left_semi")
+        own.write.parquet(f"{batch}/files")
         clean.rejected_rows(new).write.parquet(f"{batch}/rejected")
         table.commit(incremental.merge_ledger(table.read(), new), version=len(table.commits()) + 1, tag=batch)
     return table.read().select(*clean.LEDGER_COLUMNS)
 
 
+def _known_periods(files: DataFrame) -> list:
+    return sorted(r["period"] for r in files.select("period").distinct().collect() if r["period"] is not None)
+
+
+def _batch_rows(table: incremental.VersionedTable, kind: str) -> DataFrame | None:
+    """Rows that the committed batches of a persisted ledger wrote beside it; of a file that was
+    applied several times only those of the last time. None before the first commit."""
+    batches = [(version, path) for version, _, path in table.commits()]
+    if not batches:
+        return None
+
+    def read(name: str) -> DataFrame:
+        return reduce(
+            DataFrame.unionByName,
+            [read_parquet(table.spark, f"{path}/{name}").withColumn("version", F.lit(version)) for version, path in batches],
+        )
+
+    last = read("files").groupBy("file_name").agg(F.max("version").alias("version"))
+    return read(kind).join(last, ["file_name", "version"], "left_semi").drop("version")
+
+
 def rejected_ledger_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Null-reference rows of all loads applied to a persisted ledger; None before the first."""
-    batches = incremental.VersionedTable(spark, state_dir, StructType()).tags()
-    return read_parquet(spark, *(f"{b}/rejected" for b in sorted(batches))) if batches else None
+    """Null-reference rows of all files applied to a persisted ledger; None before the first."""
+    return _batch_rows(incremental.VersionedTable(spark, state_dir, StructType()), "rejected")
 
 
 def outcome_table_merge(
@@ -139,11 +156,8 @@ def restart_reconciliation(
     base = state_dir or new_table_path(spark, "restart_state")
     record_path = f"{base}/_processed"
     record_schema = "file_name string, tbl string, path string, batch string"
-    try:
-        record = spark.read.schema(record_schema).json(record_path)
-        done = {r["file_name"] for r in record.select("file_name").distinct().collect()}
-    except Exception:
-        done = set()
+    record = if_present(lambda: spark.read.schema(record_schema).json(record_path))
+    done = set() if record is None else {r["file_name"] for r in record.select("file_name").distinct().collect()}
     files = _file_periods(inputs, unit)
     pending = sorted(
         {r["period"] for r in files.select("period").distinct().collect() if r["period"] is not None}

@@ -7,8 +7,10 @@ plus ``file_name``, ``row_no`` and ``loaded_at`` describing the delivery.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,6 +89,17 @@ class Inputs:
         return self.table(PARTNERS)
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist. Any other failure is raised,
+    as taking an unreadable table for an empty one would lose what it holds."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_and_reload(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Persist ``df`` as Parquet in the shared folder and return it read back.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paymatch.operators import clean
 from paymatch.operators.match import OUTCOME_COLUMNS
 from paymatch.plans import incremental_jobs, reconcile_jobs
-from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, read_table
+from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, if_present, read_table
 from tests.compare import spark_rows
 
 
@@ -46,6 +47,26 @@ def test_later_loads_of_an_applied_quarter_reach_both_tables(spark, sf_small):
     assert rejected.count() == clean.rejected_rows(clean.ledger_rows(read_table(spark, folder, LEDGER_TABLE))).count()
 
 
+def test_fuller_copy_of_an_applied_file_is_merged(spark, sf_small):
+    """First half of each file, then all of it with one load time per file."""
+    state = tempfile.mkdtemp(prefix="state-")
+    whole = read_table(spark, sf_small, LEDGER_TABLE).withColumn("loaded_at", F.lit("2024-06-01").cast("timestamp_ntz"))
+    for rows in (whole.where("row_no % 2 = 0"), whole):
+        folder = tempfile.mkdtemp(prefix="delivered-")
+        rows.write.parquet(f"{folder}/{LEDGER_TABLE}.parquet")
+        merged = incremental_jobs.ledger_upsert(spark, folder, state_dir=state)
+        batch = reconcile_jobs.clean_ledger(spark, folder)
+        assert spark_rows(merged, clean.LEDGER_COLUMNS) == spark_rows(batch, clean.LEDGER_COLUMNS)
+        assert incremental_jobs.rejected_ledger_rows(spark, state).count() == clean.rejected_rows(clean.ledger_rows(rows)).count()
+
+
+def test_only_a_missing_path_counts_as_empty(spark, tmp_path):
+    (tmp_path / "broken").write_text("no table")
+    assert if_present(lambda: spark.read.parquet(f"{tmp_path}/none")) is None
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        if_present(lambda: spark.read.parquet(f"{tmp_path}/broken"))
+
+
 def test_ledger_upsert_by_month_equals_by_quarter(spark, sf_small):
     monthly = incremental_jobs.ledger_upsert(spark, sf_small, unit="month")
     quarterly = incremental_jobs.ledger_upsert(spark, sf_small, unit="quarter")
