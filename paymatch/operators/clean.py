@@ -25,7 +25,7 @@ from paymatch.functions.normalize import (
 )
 from paymatch.operators.profiles import PROFILES
 from paymatch.sources.routing import LEDGER, PartnerList
-from paymatch.sources.tables import STATEMENT_TABLES, Inputs
+from paymatch.sources.tables import ROW_HASH, STATEMENT_TABLES, Inputs
 
 LEDGER_COLUMNS = [
     "reference", "txn_ts", "amount", "status", "merchant_ref", "payer_mobile", "merchant",
@@ -91,6 +91,7 @@ def ledger_rows(raw: DataFrame) -> DataFrame:
         F.col("file_name"),
         F.col("row_no").cast("bigint").alias("row_no"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *(c for c in raw.columns if c == ROW_HASH),
     ).withColumn("dedup_key", F.col("reference"))
 
 
@@ -138,6 +139,7 @@ def typed_statement_rows(staged: DataFrame) -> DataFrame:
         F.col("file_name"),
         F.col("row_no"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *(c for c in staged.columns if c == ROW_HASH),
     )
 
 
@@ -173,6 +175,7 @@ def with_file_defaults(typed: DataFrame, partners: PartnerList) -> DataFrame:
         "file_name",
         "row_no",
         "loaded_at",
+        *(c for c in typed.columns if c == ROW_HASH),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paymatch.functions.normalize import DEFAULT_TOLERANCE, SUCCESS
 from paymatch.sources.routing import LEDGER
+from paymatch.sources.tables import write_and_reload
 
 OUTCOME_COLUMNS = [
     "outcome", "source", "priority", "row_key", "reference", "statement_ts",
@@ -177,6 +178,41 @@ def outcome_table(statements: DataFrame, ledger: DataFrame, tolerance: str = DEF
     return statement_outcomes(pairs, claimed, statements).unionByName(ledger_unmatched(ledger, claimed))
 
 
+def with_second_pass(outcomes: DataFrame, statements: DataFrame, source: str) -> DataFrame:
+    """Outcomes after a second pass over a partner's open rows, with ``second_pass``.
+
+    A statement row of ``source`` left unmatched and an unclaimed ledger row that agree on
+    amount and payer mobile with each other alone become one reconciled row: 'matched'. Open
+    rows that agree with several, or share their ledger row, are 'ambiguous', those without
+    any 'unmatched'; all other rows are as they were, with a null. ``outcomes`` should be a
+    written table, as it is read several times.
+    """
+    open_row = (F.col("source") == source) & (F.col("outcome") == STATEMENT_UNMATCHED)
+    mobiles = statements.where(F.col("source") == source).select(F.col("dedup_key").alias("row_key"), F.col("payer_mobile").alias("mobile"))
+    asked = outcomes.where(open_row).join(mobiles, "row_key", "left")
+    residual = outcomes.where(F.col("outcome") == LEDGER_UNMATCHED)
+    keys = composite_key_match(
+        residual.select("reference", F.col("ledger_amount").alias("amount"), "payer_mobile"),
+        asked.select(F.col("row_key").alias("reference"), F.col("statement_amount").alias("amount"), F.col("mobile").alias("payer_mobile")),
+    )
+    keys = write_and_reload(keys, "second_pass")
+    status = keys.select(F.col("amount").alias("statement_amount"), F.col("payer_mobile").alias("mobile"), "match")
+    second = F.coalesce("match", F.lit("unmatched"))
+    answered = asked.join(status, ["statement_amount", "mobile"], "left").withColumn("second_pass", second)
+
+    pairs = keys.where(F.col("match") == "matched").select(F.col("statement_reference").alias("row_key"), F.col("ledger_reference").alias("reference"))
+    from_ledger = ["reference", "ledger_ts", "ledger_amount", "ledger_status", "merchant", "merchant_ref", "payer_mobile"]
+    columns = [*outcomes.columns, "second_pass"]
+    matched = answered.where(F.col("match") == "matched").drop(*from_ledger).join(pairs, "row_key")
+    matched = matched.join(residual.select(*from_ledger), "reference").withColumn("outcome", F.lit(RECONCILED))
+    others = outcomes.where(~open_row & (F.col("outcome") != LEDGER_UNMATCHED)).unionByName(residual.join(pairs, "reference", "left_anti"))
+    return (
+        others.withColumn("second_pass", F.lit(None).cast("string")).select(*columns)
+        .unionByName(answered.where("second_pass <> 'matched'").select(*columns))
+        .unionByName(matched.select(*columns))
+    )
+
+
 def composite_key_match(residual: DataFrame, statements: DataFrame) -> DataFrame:
     """Match statements to unclaimed ledger rows on (amount, payer_mobile).
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymatch.functions.normalize import SUCCESS
+from paymatch.sources.tables import ROW_HASH
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ class StatementProfile:
             col(self.details).alias("details"),
             col(self.receipt).alias("receipt_raw"),
             col(self.gateway).alias("gateway_raw"),
+            *(c for c in raw.columns if c == ROW_HASH),
         )
 
 

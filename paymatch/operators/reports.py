@@ -6,6 +6,8 @@ row order or global position work on already-aggregated, small tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -381,3 +383,29 @@ def settlement_variance(outcomes: DataFrame) -> DataFrame:
         )
         .withColumn("variance", (F.col("statement_amount") - F.col("matched_ledger_amount")).cast("decimal(38,4)"))
     )
+
+
+def all_figures(written: dict[str, DataFrame]) -> DataFrame:
+    """Reports as one table: report, dataset, source, item, rows and amount; Total rows are left out."""
+    none = F.lit(None)
+
+    def figures(name: str, df: DataFrame, item: Column, rows: Column = none, amount: Column = none) -> DataFrame:
+        own = [F.col(c) if c in df.columns and name not in ("category_totals", "residual_by_status") else none for c in ("dataset", "source")]
+        return df.select(
+            F.lit(name).alias("report"), *(c.cast("string").alias(n) for n, c in zip(("dataset", "source"), own)),
+            item.alias("item"), rows.cast("bigint").alias("rows"), amount.cast("decimal(38,4)").alias("amount"),
+        )
+
+    parts = []
+    for name in ("partner_report", "cleaning_summary", "ledger_coverage"):
+        df = written[name]
+        counts = [c for c in df.columns if c != "source"]
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("n")) for c in counts])).alias("f")
+        df = df.select(*(c for c in df.columns if c == "source"), pairs)
+        parts.append(figures(name, df, F.col("f.item"), F.col("f.n")))
+    parts.append(figures("category_totals", written["category_totals"], F.col("category"), F.col("rows"), F.col("amount")))
+    buckets = written["residual_by_status"].groupBy("bucket").agg(F.count("*").alias("rows"), amount_sum(F.col("amount")).alias("amount"))
+    parts.append(figures("residual_by_status", buckets, F.col("bucket"), F.col("rows"), F.col("amount")))
+    for name in ("merchant_summary", "merchant_summary_by_source"):
+        parts.append(figures(name, written[name].where("not is_total"), F.col("merchant"), amount=F.col("amount")))
+    return reduce(DataFrame.unionByName, parts)

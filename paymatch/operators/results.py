@@ -70,37 +70,9 @@ def ledger_non_success(outcomes: DataFrame) -> DataFrame:
     return ledger_view(outcomes.where(_non_success("ledger_status")))
 
 
-def composite_matches_view(matches: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Composite-key 'matched' keys as reconciled rows on the ledger side."""
-    led = ledger.select(
-        F.col("reference").alias("ledger_reference"),
-        F.col("txn_ts").alias("txn_ts"),
-        F.col("amount").alias("amount"),
-        F.col("status").alias("ledger_status"),
-        "merchant",
-    )
-    return (
-        matches.where(F.col("match") == "matched")
-        .select("ledger_reference")
-        .join(led, "ledger_reference")
-        .select(
-            F.col("ledger_reference").alias("reference"),
-            "txn_ts",
-            "amount",
-            F.lit(None).cast("string").alias("statement_status"),
-            "ledger_status",
-            "merchant",
-            F.lit("AHAN").alias("source"),
-        )
-    )
-
-
-def union_reconciled(outcomes: DataFrame, composite: DataFrame | None = None) -> DataFrame:
-    """Distinct union of every source's reconciled rows and composite-key matches."""
-    rows = ledger_view(outcomes, (RECONCILED,))
-    if composite is not None:
-        rows = rows.unionByName(composite)
-    return rows.distinct()
+def union_reconciled(outcomes: DataFrame) -> DataFrame:
+    """Distinct union of every source's reconciled rows (those of a second pass included)."""
+    return ledger_view(outcomes, (RECONCILED,)).distinct()
 
 
 def union_exceptions(outcomes: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from paymatch.sources.export import read_csv, write_csv
 from paymatch.sources.tables import write_and_reload
 
 
+# The partner whose rows carry a payer mobile for the second pass.
+SECOND_PASS_SOURCE = "AHAN"
+
 # ------------------------------------------------------------------ cleaning
 
 
@@ -86,11 +89,16 @@ def rejected_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, cleaned, duplicated and rejected row counts per source and the ledger."""
     run = Reconciliation(spark, folder, keep_rows=True)
+    return _cleaning_summary(run)
+
+
+def _cleaning_summary(run: Reconciliation) -> DataFrame:
+    """Sources with cleaned rows, and always the ledger, with zeros if it is empty."""
     summary = clean.cleaning_summary(run.cleaned.all_rows())
     present = run.statements.select("source").distinct().unionByName(
-        spark.range(1).select(F.lit(LEDGER).alias("source"))
+        run.spark.range(1).select(F.lit(LEDGER).alias("source"))
     )
-    return summary.join(present, "source", "left_semi")
+    return present.join(summary, "source", "left").fillna(0)
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,9 +278,42 @@ def residual_by_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def union_reconciled(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct reconciled rows of every source."""
-    return results.union_reconciled(Reconciliation(spark, folder).outcomes)
+def union_reconciled(spark: SparkSession, folder: str, second_pass: bool = False) -> DataFrame:
+    """Distinct reconciled rows of every source, and of a second pass if that is switched on."""
+    return results.union_reconciled(_run(spark, folder, second_pass).outcomes)
+
+
+def _run(spark: SparkSession, folder: str, second_pass: bool) -> Reconciliation:
+    return Reconciliation(spark, folder, second_pass=SECOND_PASS_SOURCE if second_pass else None)
+
+
+def reconcile_with_composite_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome table with the second pass on: AHAN rows left over are matched to unclaimed
+    ledger rows by amount and payer mobile. Its open rows are written by result."""
+    outcomes = _run(spark, folder, True).outcomes
+    still_open = outcomes.where(F.col("second_pass").isin("ambiguous", "unmatched"))
+    write_and_reload(still_open, "second_pass_open", partition_by=["second_pass"])
+    return outcomes.select(*match.OUTCOME_COLUMNS, "second_pass")
+
+
+def reconciliation_report_run(spark: SparkSession, folder: str, second_pass: bool = False) -> DataFrame:
+    """The figures of every report in one table, from one run; each report is also written."""
+    run = Reconciliation(spark, folder, keep_rows=True, second_pass=SECOND_PASS_SOURCE if second_pass else None)
+    outcomes = run.outcomes
+    reconciled = write_and_reload(results.union_reconciled(outcomes), "reconciled")
+    written = {
+        name: write_and_reload(report, name)
+        for name, report in {
+            "partner_report": reports.partner_report(outcomes, run.inputs.partners()),
+            "cleaning_summary": _cleaning_summary(run),
+            "ledger_coverage": reports.ledger_coverage(results.union_ledger_mapped(outcomes), outcomes, run.ledger),
+            "category_totals": reports.category_totals(reconciled, outcomes),
+            "residual_by_status": results.residual_by_status(outcomes),
+            "merchant_summary": reports.merchant_summary(reconciled),
+            "merchant_summary_by_source": reports.merchant_summary_by_source(reconciled, outcomes),
+        }.items()
+    }
+    return reports.all_figures(written)
 
 
 def union_exceptions(spark: SparkSession, folder: str) -> DataFrame:

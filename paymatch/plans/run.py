@@ -32,6 +32,7 @@ class Reconciliation:
         inputs: Inputs | None = None,
         keep_rows: bool = False,
         typed_rows: tuple[DataFrame, DataFrame] | None = None,
+        second_pass: str | None = None,
     ):
         apply_recommended_conf(spark)
         self.spark = spark
@@ -45,6 +46,8 @@ class Reconciliation:
         # Already typed (ledger rows, statement rows before whole-file rules), for
         # callers that keep typed rows between runs instead of raw rows.
         self.typed_rows = typed_rows
+        # A partner whose open rows are matched again, by amount and payer mobile.
+        self.second_pass = second_pass
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return write_and_reload(df, name) if self.persist else df
@@ -104,7 +107,10 @@ class Reconciliation:
         claimed = self._keep(match.claims(pairs), "claims")
         stmt = self._keep(match.statement_outcomes(pairs, claimed, self.statements), "statement_outcomes")
         residual = self._keep(match.ledger_unmatched(self.ledger, claimed), "ledger_unmatched")
-        return stmt.unionByName(residual)
+        outcomes = stmt.unionByName(residual)
+        if self.second_pass is None:
+            return outcomes
+        return self._keep(match.with_second_pass(outcomes, self.statements, self.second_pass), "second_pass_outcomes")
 
     def outcome_columns(self) -> DataFrame:
         return self.outcomes.select(*match.OUTCOME_COLUMNS)

@@ -29,6 +29,8 @@ STATEMENT_TABLES = (
 LANDING_LINES = "landing_lines"
 WORKBOOK_ROWS = "workbook_rows"
 PARTNERS = "partners"
+# Tells delivered rows apart that differ in any column; only there if the inputs are asked for it.
+ROW_HASH = "row_hash"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,12 +56,14 @@ class Inputs:
     ``loaded_before`` keeps only ledger and statement rows loaded before that time
     (a cut-off run); ``row_paths`` reads a table's rows from the given Parquet
     folders instead of the folder's own file (rows committed by earlier batches).
+    ``row_hash`` adds a hash of each ledger or statement row over all its columns.
     """
 
     spark: SparkSession
     folder: str
     loaded_before: str | None = None
     row_paths: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    row_hash: bool = False
 
     def table(self, name: str) -> DataFrame:
         paths = dict(self.row_paths).get(name)
@@ -71,6 +75,9 @@ class Inputs:
             df = read_table(self.spark, self.folder, name)
         if self.loaded_before is not None and name in (LEDGER_TABLE, *STATEMENT_TABLES):
             df = df.where(F.col("loaded_at") < F.lit(self.loaded_before).cast("timestamp_ntz"))
+        if self.row_hash and name in (LEDGER_TABLE, *STATEMENT_TABLES):
+            # An array of texts keeps nulls in their places, which a hash of the columns would skip.
+            df = df.withColumn(ROW_HASH, F.xxhash64(F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))))
         return df
 
     def ledger(self) -> DataFrame:
