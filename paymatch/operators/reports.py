@@ -409,3 +409,29 @@ def all_figures(written: dict[str, DataFrame]) -> DataFrame:
     for name in ("merchant_summary", "merchant_summary_by_source"):
         parts.append(figures(name, written[name].where("not is_total"), F.col("merchant"), amount=F.col("amount")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def merchant_statements(cascade: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every merchant's reconciled payments in time order, with line numbers and a running balance.
+
+    The payments are sorted once over all tasks and written. A merchant may span several of
+    their parts; the sums of the parts before give each one its start, so that no merchant has to
+    fit in one task.
+    """
+    paid = cascade.where(F.col("outcome") == RECONCILED).select("reference", F.col("claimed_by").alias("source"))
+    rows = paid.join(ledger.select("reference", "merchant", "txn_ts", "amount"), "reference")
+    rows = rows.withColumn("merchant", F.coalesce("merchant", F.lit("Unknown")))
+    order = [F.col("txn_ts").asc_nulls_last(), F.col("reference")]
+    rows = write_and_reload(rows.orderBy("merchant", *order).withColumn("part", F.spark_partition_id()), "merchant_payments")
+
+    before = Window.partitionBy("merchant").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("merchant", "part").agg(F.count("*").alias("n"), F.sum("amount").alias("money"))
+    starts = parts.select(
+        "merchant", "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "money"))
+    )
+    within = Window.partitionBy("merchant", "part").orderBy(*order)
+    balance = F.coalesce(F.sum("amount").over(within.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)) + F.col("money_before")
+    return rows.join(starts, ["merchant", "part"]).select(
+        "merchant", (F.row_number().over(within) + F.col("n_before")).cast("bigint").alias("line"), "reference", "txn_ts", "source",
+        "amount", balance.cast("decimal(38,4)").alias("balance"),
+    )

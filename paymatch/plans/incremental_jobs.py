@@ -147,43 +147,33 @@ def restart_reconciliation(
     """Reconcile files batch by batch in load order, resuming from the record of
     processed files after an interruption.
 
-    Each batch copies its files' raw rows to new folders, then appends the batch's
-    file names and folders to the record; a batch counts only once recorded, so a
+    Each batch copies its files' raw rows to a new folder, then appends the names of the
+    files and the folder to the record, a table; a batch counts only once recorded, so a
     stop at any point loses nothing and a resumed run counts no file twice. With
     ``stop_after`` the run stops after that many batches (returns None).
     """
     inputs = Inputs(spark, folder)
     base = state_dir or new_table_path(spark, "restart_state")
     record_path = f"{base}/_processed"
-    record_schema = "file_name string, tbl string, path string, batch string"
-    record = if_present(lambda: spark.read.schema(record_schema).json(record_path))
-    done = set() if record is None else {r["file_name"] for r in record.select("file_name").distinct().collect()}
-    files = _file_periods(inputs, unit)
-    pending = sorted(
-        {r["period"] for r in files.select("period").distinct().collect() if r["period"] is not None}
-    )
-    processed = 0
-    for p in pending:
-        batch_files = [r["file_name"] for r in files.where(F.col("period") == F.lit(p)).select("file_name").collect()]
-        todo = sorted(set(batch_files) - done)
-        if not todo:
-            continue
-        if stop_after is not None and processed >= stop_after:
+
+    def record() -> DataFrame | None:
+        return if_present(lambda: spark.read.schema("file_name string, batch string").parquet(record_path))
+
+    pending = _file_periods(inputs, unit)
+    if record() is not None:
+        pending = pending.join(record(), "file_name", "left_anti")
+    pending = write_and_reload(pending, "pending_files")
+    for done, period in enumerate(_known_periods(pending)):
+        if stop_after is not None and done >= stop_after:
             return None
-        entries = []
-        names = spark.createDataFrame([(f,) for f in todo], "file_name string")
+        names = pending.where(F.col("period") == F.lit(period)).select("file_name")
+        batch = f"{base}/batch-{uuid.uuid4().hex[:12]}"
         for t in (LEDGER_TABLE, *STATEMENT_TABLES):
-            path = new_table_path(spark, f"{t}_batch")
-            inputs.table(t).join(names, "file_name", "left_semi").write.parquet(path)
-            entries += [(f, t, path, p.isoformat()) for f in todo]
-        spark.createDataFrame(entries, record_schema).coalesce(1).write.mode("append").json(record_path)
-        done |= set(todo)
-        processed += 1
-    record = spark.read.schema(record_schema).json(record_path)
-    paths: dict[str, list[str]] = {}
-    for r in record.select("tbl", "path").distinct().collect():
-        paths.setdefault(r["tbl"], []).append(r["path"])
-    committed = Inputs(spark, folder, row_paths=tuple((t, tuple(sorted(v))) for t, v in paths.items()))
-    run = Reconciliation(spark, folder, inputs=committed)
-    return run.outcomes.select(*RESTART_COLUMNS)
-
+            inputs.table(t).join(names, "file_name", "left_semi").write.parquet(f"{batch}/{t}")
+        names.withColumn("batch", F.lit(batch)).write.mode("append").parquet(record_path)
+    recorded = record()
+    batches = [] if recorded is None else sorted(r["batch"] for r in recorded.select("batch").distinct().collect())
+    committed = Inputs(
+        spark, folder, row_paths=tuple((t, tuple(f"{b}/{t}" for b in batches)) for t in (LEDGER_TABLE, *STATEMENT_TABLES))
+    )
+    return Reconciliation(spark, folder, inputs=committed).outcomes.select(*RESTART_COLUMNS)

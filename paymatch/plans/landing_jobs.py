@@ -56,13 +56,14 @@ def header_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of the landing folder: partner, format, layout and row counts per file.
 
-    Writes the manifest, the quarantined rows and the parsed cells (partitioned
-    by source) to the shared folder.
+    Writes the manifest, the quarantined rows and the parsed cells (in one folder
+    for each layout, the headers in their order) to the shared folder.
     """
     s = scan(spark, folder)
     write_and_reload(s.quarantine, "quarantine")
-    cells = s.cells.withColumn("source", s.partners.route(F.col("file_name")))
-    write_and_reload(cells, "landing_cells", partition_by=["source"])
+    headers = F.transform(F.sort_array(F.collect_list(F.struct("position", "header"))), lambda h: h["header"])
+    layouts = s.catalogue.groupBy("file_name").agg(F.md5(F.to_json(headers)).alias("layout"))
+    write_and_reload(s.cells.join(layouts, "file_name"), "landing_cells", partition_by=["layout"])
     return write_and_reload(s.manifest, "manifest")
 
 

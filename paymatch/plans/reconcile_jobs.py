@@ -287,6 +287,17 @@ def _run(spark: SparkSession, folder: str, second_pass: bool) -> Reconciliation:
     return Reconciliation(spark, folder, second_pass=SECOND_PASS_SOURCE if second_pass else None)
 
 
+def merchant_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """A statement of reconciled payments for each merchant, written in a folder of its own.
+
+    Folders are named by a hash, as merchants' names may be too long or hold any character.
+    """
+    run = Reconciliation(spark, folder)
+    lines = reports.merchant_statements(reports.cascade(run.outcomes, run.ledger), run.ledger)
+    keyed = lines.withColumn("statement", F.md5("merchant")).repartition("statement")
+    return write_and_reload(keyed, "merchant_statements", partition_by=["statement"]).select(*lines.columns)
+
+
 def reconcile_with_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome table with the second pass on: AHAN rows left over are matched to unclaimed
     ledger rows by amount and payer mobile. Its open rows are written by result."""

@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from paymatch.operators import match
+from paymatch.operators import match, reports
 from paymatch.operators.suggest import suggest_matches
 from paymatch.plans import audit_jobs, reconcile_jobs, run
 from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, read_table
@@ -72,6 +72,23 @@ def test_audit_trail_accounts_for_every_row(spark, odd_dir):
     assert {k: n for k, n in fates.items() if k != "claimed"} == want
 
 
+def test_merchant_statements_run_in_time_order(spark):
+    start = datetime(2024, 1, 1)
+    made = [(f"R{k:03}", ["Shop", "Kiosk", None, "Unknown"][k % 7 % 4], start + timedelta(hours=k * 37 % 50) if k % 11 else None, Decimal(k % 9 - 3)) for k in range(200)]
+    ledger = spark.createDataFrame(made, "reference string, merchant string, txn_ts timestamp_ntz, amount decimal(18,4)")
+    cascade = spark.createDataFrame([(r, "MTN", "reconciled" if r != "R007" else "status_conflict") for r, *_ in made], "reference string, claimed_by string, outcome string")
+    want, lines = {}, Counter()
+    balance = Counter()
+    for ref, shop, ts, amount in sorted(made, key=lambda r: (r[2] is None, r[2] or start, r[0])):
+        if ref != "R007":
+            shop = shop or "Unknown"
+            lines[shop] += 1
+            balance[shop] += amount
+            want[ref] = (shop, lines[shop], balance[shop])
+    found = reports.merchant_statements(cascade, ledger).collect()
+    assert {r.reference: (r.merchant, r.line, r.balance) for r in found} == want and len(found) == len(want)
+
+
 def test_restated_outcomes_add_up(spark, sf_small):
     changes = audit_jobs.restate_year_end(spark, sf_small, "2024-09-01").collect()
     after = Counter(r.outcome for r in reconcile_jobs.reconcile_statements(spark, sf_small).collect())
