@@ -51,6 +51,15 @@ ASIDE_WORDS = frozenset(
     "masthead footer sidebar widget cookie cookies consent notice popup modal newsletter subscribe signup share sharing social "
     "related recommended comment comments disqus replies respond".split()
 )
+# Words that may stand beside them in a name ('share-buttons'); any other makes it a name of
+# its own, such as 'social-policy' or 'has-sidebar'.
+PART_WORDS = frozenset(
+    "area bar block body box button buttons container content form group icons inner item items left link links list main "
+    "module panel post posts right section site slot title top bottom unit wrap wrapper page primary secondary global reader "
+    "user article story stories more by on the for us email inline".split()
+)
+# Their id is the target of a link, not the name of a part of the page.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre".split())
 # Text is a template where at least this share of the pages with its place hold it.
 TEMPLATE_SHARE = 0.8
 
@@ -60,6 +69,7 @@ class Place(NamedTuple):
     aside: bool = False
     unit: int = 0  # number of the outermost article around it, or else of the main element; 0 outside
     in_article: bool = False
+    named: bool = False  # an element around it has a name as of an aside, outside any article
 
 
 def _hash(path: int, text: str) -> int:
@@ -73,6 +83,22 @@ def _path(parent: int, tag: str, classes: str) -> int:
     return _hash(parent, f"{tag} {words}")
 
 
+def _is_name_of_aside(value: str) -> bool:
+    """Whether one of the names in a class or id is made of words for asides and their parts."""
+    for name in value.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if not ASIDE_WORDS.isdisjoint(words) and words <= ASIDE_WORDS | PART_WORDS:
+            return True
+    return False
+
+
+def _has_name_of_aside(tag: str, attributes: list[tuple[str, str]]) -> bool:
+    """Classes of the whole page tell its state ('comments-open') and never count."""
+    if tag in ("html", "body"):
+        return False
+    return any(n == "class" or (n == "id" and tag not in TEXT_TAGS) for n, v in attributes if n in ("class", "id") and _is_name_of_aside(v))
+
+
 def _is_aside(tag: str, attributes: list[tuple[str, str]], in_article: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
@@ -81,8 +107,6 @@ def _is_aside(tag: str, attributes: list[tuple[str, str]], in_article: bool) ->
             return True
         if name == "role" and value in ASIDE_ROLES:
             return True
-        if name in ("class", "id") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
     return False
 
 
@@ -128,10 +152,15 @@ def parse(page: str) -> list[tuple[Place, str]]:
         if (tag == "article" and not place.in_article) or (tag == "main" and not unit):
             units += 1
             unit = units
-        aside = place.aside or _is_aside(tag, attributes, unit > 0)
-        place = Place(_path(place.path, tag, next((v for n, v in attributes if n == "class"), "")), aside, unit, in_article)
+        named = _has_name_of_aside(tag, attributes)
+        aside = place.aside or _is_aside(tag, attributes, unit > 0) or (named and place.unit > 0)
+        path = _path(place.path, tag, next((v for n, v in attributes if n == "class"), ""))
+        place = Place(path, aside, unit, in_article, place.named or (named and not place.unit))
     close()
-    return blocks
+    # If all articles are within elements so named, the first of them is the page's own.
+    articles = [p for p, _ in blocks if p.unit and not p.aside]
+    own = articles[0].unit if articles and all(p.named for p in articles) else -1
+    return [(p._replace(aside=p.aside or (p.named and p.unit != own)), text) for p, text in blocks]
 
 
 def main_text(page: str, template: frozenset[int]) -> str:

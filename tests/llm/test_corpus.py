@@ -184,6 +184,17 @@ def test_templates_are_learned_from_all_pages_of_a_host(spark):
     assert got == want | {6: ["x"], 7: ["y"], 8: ["z"], 20: ["a0", "b0"], 21: ["a1", "b1"]}
 
 
+def test_names_around_and_within_an_article_do_not_remove_it(spark):
+    page = (
+        "<body class='has-sidebar comments-open'><div class='sidebar'><article><p>Own</p><section class='social-policy'><p>Policy</p></section>"
+        "<p id='menu'>Menu of the day</p><div class='share-buttons'>Share</div></article></div><div class='comments'><article><p>Nice!</p></article></div></body>"
+    )
+    plain = "<body class='comments-open'><p>Only text</p><div id='related-posts'>More</div></body>"
+    rows = [(1, "http://a.example/", page), (2, "http://b.example/", plain)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "Own\n\nPolicy\n\nMenu of the day", 2: "Only text"}
+
+
 def test_menus_are_left_out_at_any_depth(spark):
     page = "<div>" * 70 + "<p>Text</p><nav>Home</nav>" + "</div>" * 70
     found = extract_main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string"))
