@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from paymatch.llm.text_arrays import slices
 
 SPACE = "▁"
-# Bounds on what a worker remembers of earlier texts.
-MAX_CHUNKS, MAX_PAIRS, LONGEST_KEPT = 700_000, 700_000, 40
+# Bounds on what a worker remembers of earlier texts; it keeps that memory between jobs.
+MAX_CHUNKS, MAX_PAIRS, LONGEST_KEPT = 150_000, 150_000, 40
 NEVER = float("-inf")
 
 Vocabulary = tuple[tuple[str, float, str], ...]
