@@ -15,7 +15,7 @@ import sentencepiece
 from paymatch.llm import repeated_text
 from paymatch.llm.components import connected_components
 from paymatch.llm.decontamination import find_leaks
-from paymatch.llm.html_extraction import extract_main_text
+from paymatch.llm.html_extraction import align, extract_main_text
 from paymatch.llm.language_id import predict_language, train_language_id
 from paymatch.llm.license_scan import FULL_TEXTS, NOTICES, notice_templates, scan_licenses
 from paymatch.llm.near_duplicates import near_duplicates, parity_sketch
@@ -195,6 +195,36 @@ def test_names_around_and_within_an_article_do_not_remove_it(spark):
     assert {r.page_id: r.text for r in found} == {1: "Own\n\nPolicy\n\nMenu of the day", 2: "Only text"}
 
 
+def test_alignment_matches_as_many_nodes_as_trying_all():
+    rng = random.Random(6)
+
+    def grow() -> list[tuple[int, int]]:
+        return [(-1, 0)] + [(rng.randrange(k), rng.randrange(2)) for k in range(1, rng.randrange(2, 9))]
+
+    def below(tree, node):
+        return [k for k, (parent, _) in enumerate(tree) if parent == node]
+
+    def most(s, t, xs, ys):
+        if not xs or not ys:
+            return 0
+        both = 1 + most(s, t, below(s, xs[0]), below(t, ys[0])) + most(s, t, xs[1:], ys[1:]) if s[xs[0]][1] == t[ys[0]][1] else 0
+        return max(both, most(s, t, xs[1:], ys), most(s, t, xs, ys[1:]))
+
+    for _ in range(300):
+        s, t = grow(), grow()
+        found = align(s, t)
+        assert len(found) == len(set(found.values())) == most(s, t, [0], [0])
+        assert all(s[a][1] == t[b][1] and (not a or found[s[a][0]] == t[b][0]) for a, b in found.items())
+
+
+def test_optional_boxes_are_told_from_content_by_alignment(spark):
+    # Every page has paragraphs at the same path; only some have the notice before the heading.
+    box, rest = "<div><p>Closed on Mondays</p><h2>{0}</h2><p>Text {0}</p></div>", "<div><h2>{0}</h2><p>Text {0}</p></div>"
+    rows = [(k, "http://a.example/", (box if k < 6 else rest).format(k)) for k in range(10)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {k: f"{k}\n\nText {k}" for k in range(10)}
+
+
 def test_menus_are_left_out_at_any_depth(spark):
     page = "<div>" * 70 + "<p>Text</p><nav>Home</nav>" + "</div>" * 70
     found = extract_main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string"))
