@@ -163,6 +163,28 @@ def test_licenses_are_found_in_wrapped_and_longer_texts(spark):
     assert {(10 + k, name) for k, (name, _) in enumerate(FULL_TEXTS)} <= {(i, name) for i, _, name in found}
 
 
+def test_license_scores_equal_trying_all_stretches(spark):
+    rng = random.Random(8)
+    notice = next(text for name, text in NOTICES if name == "ISC")
+    words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+    pairs = lambda found: set(zip(found, found[1:]))
+    rows = []
+    for k in range(16):
+        text = [w for w in words if rng.random() > k / 300]
+        for extra in range(k // 2 if k < 15 else len(words)):
+            text.insert(rng.randrange(len(text)), f"other{extra}")
+        rows.append((k, f"{sentence(rng, 15)} {' '.join(text)} {sentence(rng, 15)}"))
+    found = {r.doc_id: r.score for r in scan_licenses(table(spark, rows), notice_templates(spark, (("ISC", notice),))).collect()}
+    for k, text in rows:
+        held = text.split()
+        best = max(
+            2 * len(pairs(held[a:b]) & pairs(words)) / (len(pairs(held[a:b])) + len(pairs(words)))
+            for a in range(len(held)) for b in range(a + 2, len(held) + 1)
+        )
+        assert (k in found) == (best >= 0.8) and (k not in found or 0.8 <= found[k] <= best + 1e-9)
+    assert found[0] == 1 and 3 < len(found) < 15
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = "<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>Caf&eacute;</h1><p>One <b>two</b>\n three<p>Four</article><div class='comments'>Nice!</div><footer>f</footer></body>"
     plain = "<div><p>Menu of all pages</p><p>Own words {}</p></div><script>var a='<p>no</p>'</script>"
