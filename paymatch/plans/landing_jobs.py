@@ -164,18 +164,16 @@ def schema_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every parsed row with the six canonical columns taken from its file's mapping."""
     s = scan(spark, folder)
-    mapping = schema_match.schema_mapping(s.catalogue).select("file_name", "position", "field")
-    cells = s.cells.join(mapping, ["file_name", "position"], "left")
+    tags = schema_match.schema_mapping(s.catalogue).select("file_name", "position", F.col("field").alias("tag"))
     names = {"reference": "reference", "date": "txn_date", "amount": "amount", "status": "status",
              "merchant": "merchant_ref", "mobile": "payer_mobile"}
-    return cells.groupBy("file_name", "row_no").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(c) for f, c in names.items()],
-        F.sort_array(
-            F.collect_list(
-                F.struct("position", F.concat(F.col("header"), F.lit("="), F.coalesce(F.col("value"), F.lit(""))).alias("kv"))
-            )
-        ).alias("_raw"),
-    ).select("file_name", "row_no", *names.values(), F.transform("_raw", lambda e: e["kv"]).alias("raw"))
+    return _with_tagged_cells(s.rows, tags, names).select("file_name", "row_no", *names.values(), "raw")
+
+
+def _with_tagged_cells(rows: DataFrame, tags: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add to each row one column for each tag: the cell at the position that its file has for it, or null."""
+    places = tags.groupBy("file_name").agg(*[F.min(F.when(F.col("tag") == t, F.col("position"))).alias(f"_at_{c}") for t, c in names.items()])
+    return rows.join(places, "file_name", "left").select(*rows.columns, *[F.get("cells", F.col(f"_at_{c}")).alias(c) for c in names.values()])
 
 
 def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,13 +210,8 @@ def landing_rows(s: LandingScan) -> DataFrame:
     aliases = schema_match.alias_lookup(s.catalogue, ALL_ALIASES, schema_match.SUFFIX_ALIASES)
     tags = mapping.unionByName(aliases.select("file_name", "position", F.concat(F.lit("a:"), F.col("alias")).alias("tag")))
     present = aliases.groupBy("file_name").agg(F.collect_set("alias").alias("aliases"))
-    tagged = s.cells.join(tags, ["file_name", "position"])
-    wanted = [(f"f:{f}", c) for f, c in FIELD_COLUMNS.items()] + [
-        (f"a:{a}", _alias_col(a)) for a in (*ALL_ALIASES, *schema_match.SUFFIX_ALIASES)
-    ]
-    rows = tagged.groupBy("file_name", "row_no").agg(
-        *[F.max(F.when(F.col("tag") == t, F.col("value"))).alias(c) for t, c in wanted]
-    )
+    wanted = {f"f:{f}": c for f, c in FIELD_COLUMNS.items()} | {f"a:{a}": c for a, c in _ALIAS_COLUMNS.items()}
+    rows = _with_tagged_cells(s.rows.select("file_name", "row_no", "cells"), tags, wanted).drop("cells")
     return rows.join(present, "file_name", "left").withColumn("role", file_role(s.partners))
 
 

@@ -238,11 +238,14 @@ class LandingScan:
             "file_name", "line_no", F.col("n_cells").cast("int"), F.col("n_header").cast("int"), "line"
         )
 
+    @cached_property
+    def accepted_lines(self) -> DataFrame:
+        return self.data_lines.where(~F.col("blank") & ~F.col("malformed") & (F.col("n_header") > 0))
+
     @cached_property
     def text_cells(self) -> DataFrame:
         """One row per header position of each accepted data line; missing cells are null."""
-        accepted = self.data_lines.where(~F.col("blank") & ~F.col("malformed") & (F.col("n_header") > 0))
-        return accepted.select(
+        return self.accepted_lines.select(
             "file_name",
             "line_no",
             F.posexplode("headers").alias("position", "header"),
@@ -317,16 +320,18 @@ class LandingScan:
         return rows.withColumn("blank", blank)
 
     @cached_property
-    def sheet_cells(self) -> DataFrame:
-        """One row per non-null cell of each data row of a workbook's first sheet."""
+    def filled_sheet_rows(self) -> DataFrame:
         rows = self.sheet_data_rows.where(F.size(F.filter("cells", lambda c: c.isNotNull())) > 0)
-        cells = rows.select(
-            "file_name", F.col("row_no").cast("bigint"), "header_cells", F.posexplode("cells").alias("position", "value")
-        ).where(F.col("value").isNotNull())
+        return rows.select("file_name", F.col("row_no").cast("bigint"), "cells")
+
+    @cached_property
+    def sheet_names(self) -> DataFrame:
+        """The name of every column of a workbook's first sheet that holds a value."""
         names = self.sheet_layouts.select(
             "file_name", F.posexplode(F.coalesce("header_cells", F.array().cast("array<string>"))).alias("position", "cell")
         )
-        widest = cells.groupBy("file_name").agg(F.max("position").alias("_w"))
+        last = F.array_max(F.transform("cells", lambda c, k: F.when(c.isNotNull(), k)))
+        widest = self.filled_sheet_rows.groupBy("file_name").agg(F.max(last).alias("_w"))
         all_pos = widest.select("file_name", F.explode(F.sequence(F.lit(0), F.col("_w"))).alias("position"))
         named = all_pos.join(names, ["file_name", "position"], "left").select(
             "file_name",
@@ -335,8 +340,13 @@ class LandingScan:
             .otherwise(_trim(F.col("cell")))
             .alias("header"),
         )
-        named = _dedupe_names(named, ["file_name"])
-        return cells.join(named, ["file_name", "position"]).select(
+        return _dedupe_names(named, ["file_name"])
+
+    @cached_property
+    def sheet_cells(self) -> DataFrame:
+        """One row per non-null cell of each data row of a workbook's first sheet."""
+        cells = self.filled_sheet_rows.select("file_name", "row_no", F.posexplode("cells").alias("position", "value"))
+        return cells.where(F.col("value").isNotNull()).join(self.sheet_names, ["file_name", "position"]).select(
             "file_name", "row_no", F.col("position").cast("int"), "header", "value"
         )
 
@@ -383,6 +393,21 @@ class LandingScan:
             F.when(fmt.isNull(), F.lit(UNSUPPORTED)).alias("error"),
         )
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every accepted row of text files and workbooks: file_name, row_no, its cells by
+        position, and the cells that it has as ``header=value``."""
+        text = self.accepted_lines.select(
+            "file_name",
+            F.col("line_no").alias("row_no"),
+            "cells",
+            F.transform("headers", lambda h, k: F.concat(h, F.lit("="), F.coalesce(F.get("cells", k), F.lit("")))).alias("raw"),
+        )
+        names = self.sheet_names.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("position", "header")))["header"].alias("headers"))
+        named = F.transform("cells", lambda c, k: F.concat(F.get("headers", k), F.lit("="), c))
+        sheets = self.filled_sheet_rows.join(names, "file_name")
+        return text.unionByName(sheets.select("file_name", "row_no", "cells", F.filter(named, lambda c: c.isNotNull()).alias("raw")))
+
     @cached_property
     def cells(self) -> DataFrame:
         """Header-named cells of every accepted row of text files and workbooks."""

@@ -53,3 +53,10 @@ def test_landing_run_reconciles_partner_files_against_ledger_files(spark, sf_sma
         ("PPT", "statement_unmatched"): (1, Decimal("5.0000")),
         ("LEDGER", "ledger_unmatched"): (1, Decimal("30.0000")),
     }
+
+
+def test_rows_without_a_mapped_cell_are_kept(spark, odd_dir):
+    scan = landing_jobs.scan(spark, odd_dir)
+    keys = ["file_name", "row_no"]
+    assert landing_jobs.landing_rows(scan).select(*keys).exceptAll(scan.rows.select(*keys)).count() == 0
+    assert landing_jobs.landing_rows(scan).count() == scan.cells.select(*keys).distinct().count()
