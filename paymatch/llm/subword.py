@@ -24,7 +24,7 @@ from paymatch.llm.text_arrays import slices
 
 SPACE = "▁"
 # Bounds on what a worker remembers of earlier texts; it keeps that memory between jobs.
-MAX_CHUNKS, MAX_PAIRS, LONGEST_KEPT = 150_000, 150_000, 40
+MAX_CHUNKS, MAX_PAIRS, LONGEST_KEPT = 300_000, 300_000, 40
 NEVER = float("-inf")
 
 Vocabulary = tuple[tuple[str, float, str], ...]
