@@ -180,3 +180,20 @@ def test_amount_ok_is_exact_and_never_null(spark):
     )
     assert [r[0] for r in df.select(match.amount_ok()).collect()] == [True, True, False, False]
     assert df.select(F.count_if(match.amount_ok().isNull())).first()[0] == 0
+
+
+def test_each_table_is_shuffled_once_for_the_outcomes(spark, tmp_path, capsys):
+    statements(spark, [("MTN", 1, "A", "A", "1.00", "SUCCESS")]).write.parquet(f"{tmp_path}/statements")
+    ledger(spark, [("A", "1.00", "SUCCESS"), ("B", "1.00", "SUCCESS")]).write.parquet(f"{tmp_path}/ledger")
+    stmts, led = spark.read.parquet(f"{tmp_path}/statements"), spark.read.parquet(f"{tmp_path}/ledger")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        match.claims(match.pair_with_ledger(stmts, led)).write.parquet(f"{tmp_path}/claims")
+        out = match.outcome_table(stmts, led, claimed=spark.read.parquet(f"{tmp_path}/claims"))
+        assert out.count() == 2 and len(out.collect()) == 2
+        out.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final.count("- Exchange hashpartitioning") == 3
