@@ -62,10 +62,13 @@ def ledger_upsert(
     if applied is not None:
         files = files.join(applied.select("file_name", "n", "checksum"), ["file_name", "n", "checksum"], "left_anti")
     files = write_and_reload(files, "ledger_files")
+    # Typed once and written by period, so that each merge reads only its own rows.
+    periods = files.select("file_name", F.col("period").cast("string").alias("period"))
+    pending = write_and_reload(rows.join(periods, "file_name"), "pending_ledger_rows", partition_by=["period"])
     for p in _known_periods(files):
         batch = f"{table.base}/batch-{uuid.uuid4().hex[:12]}"
         own = files.where(F.col("period") == F.lit(p)).drop("period")
-        new = rows.join(own.select("file_name"), "file_name", "left_semi")
+        new = pending.where(F.col("period") == F.lit(p).cast("string")).drop("period")
         own.write.parquet(f"{batch}/files")
         clean.rejected_rows(new).write.parquet(f"{batch}/rejected")
         table.commit(incremental.merge_ledger(table.read(), new), version=len(table.commits()) + 1, tag=batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +87,15 @@ def test_restart_after_interruption_equals_uninterrupted_run(spark, sf_small):
     full = reconcile_jobs.reconcile_statements(spark, sf_small)
     cols = incremental_jobs.RESTART_COLUMNS
     assert spark_rows(resumed, cols) == spark_rows(full, cols)
+
+
+def test_each_period_is_merged_from_files_of_its_own(spark, sf_small, monkeypatch):
+    merge, read = incremental_jobs.incremental.merge_ledger, []
+
+    def merge_and_note(current, new):
+        read.append({r[0] for r in new.select(F.input_file_name()).distinct().collect()})
+        return merge(current, new)
+
+    monkeypatch.setattr(incremental_jobs.incremental, "merge_ledger", merge_and_note)
+    incremental_jobs.ledger_upsert(spark, sf_small, unit="year")
+    assert len(read) > 1 and not any(a & b for a, b in combinations(read, 2))
