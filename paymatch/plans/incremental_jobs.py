@@ -127,7 +127,7 @@ def outcome_table_merge(
         cutoff = spark.range(1).select((F.lit(start).cast("timestamp_ntz") + F.expr(f"INTERVAL {step}")).alias("c"))
         end = cutoff.collect()[0]["c"].isoformat(sep=" ")
         run = Reconciliation(spark, folder, inputs=Inputs(spark, folder, loaded_before=end))
-        table.commit(run.outcome_columns(), version=len(table.commits()) + 1, tag=tag)
+        table.commit(run.outcomes_read_once(), version=len(table.commits()) + 1, tag=tag)
     return table.read()
 
 
