@@ -28,12 +28,11 @@ class FinishedReconciliation:
         template = Reconciliation(spark, folder, persist=False).outcome_columns()
         self.table = VersionedTable(spark, f"{self.base}/outcomes", template.schema)
         if not self.table.commits():
-            run = Reconciliation(spark, folder, keep_rows=True)
             batch = f"{self.base}/start-{uuid.uuid4().hex[:12]}"
-            run.ledger.write.parquet(f"{batch}/ledger")
-            run.statement_rows.write.parquet(f"{batch}/rows")
+            paths = {"clean_ledger": f"{batch}/ledger", "statement_rows": f"{batch}/rows"}
+            run = Reconciliation(spark, folder, keep_rows="statement_rows", stage_paths=paths)
             run.statement_rows.select("file_name").limit(0).write.parquet(f"{batch}/withdrawn")
-            self.table.commit(run.outcome_columns(), version=1, tag=batch)
+            self.table.commit(run.outcomes_read_once(), version=1, tag=batch)
         start = self.table.commits()[0][2]
         self.ledger = read_parquet(spark, f"{start}/ledger")
         self.rows = read_parquet(spark, f"{start}/rows")
