@@ -44,7 +44,7 @@ def hidden_reversals(spark: SparkSession, folder: str) -> DataFrame:
 def restate_year_end(spark: SparkSession, folder: str, close: str = YEAR_END) -> DataFrame:
     """How rows loaded after the close changed the outcomes reported at the close."""
     before = Reconciliation(spark, folder, inputs=Inputs(spark, folder, loaded_before=close))
-    return audit.changed_outcomes(before.outcomes, Reconciliation(spark, folder).outcomes)
+    return audit.changed_outcomes(before.outcomes_read_once(), Reconciliation(spark, folder).outcomes_read_once())
 
 
 def suggest_exception_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from paymatch.plans import incremental_jobs, withdraw_jobs
+from paymatch.plans import audit_jobs, incremental_jobs, withdraw_jobs
 from paymatch.session import shared_dir
 
 
@@ -23,6 +23,7 @@ def stages_written(spark, job, folder: str) -> set[str]:
     ("job", "unneeded"),
     [
         (incremental_jobs.outcome_table_merge, {"outcomes"}),
+        (audit_jobs.restate_year_end, {"outcomes"}),
         (withdraw_jobs.withdraw_statement_files, {"outcomes", "ledger_rows", "clean_ledger", "statement_rows"}),
     ],
 )
