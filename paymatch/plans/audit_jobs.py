@@ -15,8 +15,8 @@ YEAR_END = "2025-01-01 00:00:00"
 ROW_COLUMNS = ["source", "dedup_key", "file_name", "row_no", "status", "txn_ts", "loaded_at", ROW_HASH]
 
 
-def _run(spark: SparkSession, folder: str) -> Reconciliation:
-    return Reconciliation(spark, folder, inputs=Inputs(spark, folder, row_hash=True), keep_rows=True)
+def _run(spark: SparkSession, folder: str, keep_rows: bool | str = True) -> Reconciliation:
+    return Reconciliation(spark, folder, inputs=Inputs(spark, folder, row_hash=True), keep_rows=keep_rows)
 
 
 def _delivered_rows(run: Reconciliation) -> DataFrame:
@@ -50,7 +50,7 @@ def restate_year_end(spark: SparkSession, folder: str, close: str = YEAR_END) ->
 def suggest_exception_matches(spark: SparkSession, folder: str) -> DataFrame:
     """For each statement row without a ledger row, rejected ones included, the unclaimed
     ledger payment that it most likely is."""
-    run = _run(spark, folder)
+    run = _run(spark, folder, keep_rows="statement_rows")
     columns = ["source", "file_name", "row_no", "reference", "txn_ts", "amount"]
     unmatched = run.outcomes.where(F.col("outcome") == match.STATEMENT_UNMATCHED)
     unmatched = unmatched.withColumnsRenamed({"statement_ts": "txn_ts", "statement_amount": "amount"}).select(*columns)
