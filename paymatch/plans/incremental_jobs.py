@@ -179,4 +179,4 @@ def restart_reconciliation(
     committed = Inputs(
         spark, folder, row_paths=tuple((t, tuple(f"{b}/{t}" for b in batches)) for t in (LEDGER_TABLE, *STATEMENT_TABLES))
     )
-    return Reconciliation(spark, folder, inputs=committed).outcomes.select(*RESTART_COLUMNS)
+    return Reconciliation(spark, folder, inputs=committed).outcomes_read_once().select(*RESTART_COLUMNS)

@@ -23,6 +23,7 @@ def stages_written(spark, job, folder: str) -> set[str]:
     ("job", "unneeded"),
     [
         (incremental_jobs.outcome_table_merge, {"outcomes"}),
+        (incremental_jobs.restart_reconciliation, {"outcomes"}),
         (audit_jobs.restate_year_end, {"outcomes"}),
         (audit_jobs.suggest_exception_matches, {"ledger_rows"}),
         (withdraw_jobs.withdraw_statement_files, {"outcomes", "ledger_rows", "clean_ledger", "statement_rows"}),
