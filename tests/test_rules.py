@@ -15,6 +15,8 @@ from paymatch.functions.normalize import (
     parse_timestamp,
     reference_from_details,
     standardize_key,
+    strip_space,
+    WHITE_SPACE,
 )
 from paymatch.operators.schema_match import header_fields
 from paymatch.sources.routing import Partner, PartnerList
@@ -36,6 +38,12 @@ def test_standardize_key_is_idempotent(spark):
     assert values(spark, standardize_key, once) == once
 
 
+def test_strip_space_at_either_end(spark):
+    raw = [text for c in WHITE_SPACE for text in (c, f"{c}a b", f"a b{c}", f"{c}é{c}")]
+    assert values(spark, strip_space, raw) == ["", "a b", "a b", "é"] * len(WHITE_SPACE)
+    assert values(spark, strip_space, ["", None, "é", "!", "a\u00a0b", "~"]) == ["", None, "é", "!", "a\u00a0b", "~"]
+
+
 def test_parse_timestamp_day_first_and_iso(spark):
     raw = [
         "03/04/2024", "31/02/2024", "3/4/2024 7:05", "28-05-2024 19:00:55", "2024-03-04T10:11:12",
