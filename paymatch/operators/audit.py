@@ -58,20 +58,24 @@ def audit_trail(rows: DataFrame, fates: DataFrame) -> DataFrame:
     return keyed.unionByName(rows.where("dedup_key is null").withColumns({"fate": F.lit("rejected"), **none}).select(*columns))
 
 
-def hidden_reversals(rows: DataFrame, fates: DataFrame) -> DataFrame:
+def contradicted_payments(rows: DataFrame) -> DataFrame:
     """Payments with a successful row and a later one that failed, was reversed or is pending.
 
-    ``rows`` are rows before deduplication; ``fates`` has source, dedup_key, amount and
-    outcome of the row kept. If any contradicting row is later than the last success, then
-    the latest one is, so one aggregate finds them.
+    ``rows`` are rows before deduplication. If any contradicting row is later than the last
+    success, then the latest one is, so one aggregate finds them.
     """
     ok = F.col("status") == SUCCESS
     news = F.struct("txn_ts", "file_name", "row_no", "status")
     per_key = rows.where("dedup_key is not null and txn_ts is not null and status is not null").groupBy("source", "dedup_key").agg(
         F.max(F.when(ok, F.col("txn_ts"))).alias("success_ts"), F.max(F.when(~ok, news)).alias("later")
     )
-    found = per_key.where(F.col("later.txn_ts") > F.col("success_ts")).join(fates, ["source", "dedup_key"], "left")
-    return found.select(
+    return per_key.where(F.col("later.txn_ts") > F.col("success_ts"))
+
+
+def hidden_reversals(found: DataFrame, fates: DataFrame) -> DataFrame:
+    """Payments from :func:`contradicted_payments` with what the run made of the row kept:
+    ``fates`` has its source, dedup_key, amount and outcome."""
+    return found.join(fates, ["source", "dedup_key"], "left").select(
         "source", "dedup_key", "amount", "outcome", "success_ts", F.col("later.txn_ts").alias("later_ts"),
         F.col("later.status").alias("later_status"), F.col("later.file_name").alias("later_file"), F.col("later.row_no").alias("later_row"),
     )

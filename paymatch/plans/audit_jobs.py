@@ -9,7 +9,7 @@ from paymatch.operators import audit, match, reports, results
 from paymatch.operators.suggest import suggest_matches
 from paymatch.plans.run import Reconciliation
 from paymatch.sources.routing import LEDGER
-from paymatch.sources.tables import ROW_HASH, Inputs
+from paymatch.sources.tables import ROW_HASH, Inputs, write_and_reload
 
 YEAR_END = "2025-01-01 00:00:00"
 ROW_COLUMNS = ["source", "dedup_key", "file_name", "row_no", "status", "txn_ts", "loaded_at", ROW_HASH]
@@ -32,13 +32,18 @@ def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
 
 def hidden_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """Payments kept as successful although a later row says otherwise."""
-    run = _run(spark, folder)
-    ledger = reports.cascade(run.outcomes, run.ledger).join(run.ledger.select("reference", "amount"), "reference")
+    run = Reconciliation(spark, folder, keep_rows=True)
+    found = write_and_reload(audit.contradicted_payments(run.cleaned.all_rows()), "contradicted_payments")
+    # Few payments are contradicted, and only their rows are needed from here on.
+    keys = found.select("source", "dedup_key")
+    booked = keys.where(F.col("source") == LEDGER).select(F.col("dedup_key").alias("reference"))
+    kept = run.ledger.select("reference", "amount").join(booked, "reference", "left_semi")
+    ledger = reports.cascade(run.outcomes.join(booked, "reference", "left_semi"), kept).join(kept, "reference")
     fates = run.outcomes.where(F.col("source") != LEDGER).select("source", F.col("row_key").alias("dedup_key"), F.col("statement_amount").alias("amount"), "outcome")
-    fates = fates.unionByName(ledger.select(
+    fates = fates.join(keys, ["source", "dedup_key"], "left_semi").unionByName(ledger.select(
         F.lit(LEDGER).alias("source"), F.col("reference").alias("dedup_key"), "amount", F.coalesce("outcome", F.lit(match.LEDGER_UNMATCHED)).alias("outcome")
     ))
-    return audit.hidden_reversals(_delivered_rows(run), fates)
+    return audit.hidden_reversals(found, fates)
 
 
 def restate_year_end(spark: SparkSession, folder: str, close: str = YEAR_END) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from paymatch.operators import match, reports
+from paymatch.operators import audit, match, reports
 from paymatch.operators.suggest import suggest_matches
 from paymatch.plans import audit_jobs, reconcile_jobs, run
 from paymatch.sources.tables import LEDGER_TABLE, STATEMENT_TABLES, read_table
@@ -114,3 +114,20 @@ def test_reports_come_from_one_run(spark, sf_small, monkeypatch):
         parts[r.source] += r.rows if r.item in ("matched", "unmatched", "amount_mismatch") else 0
     assert {s: n for s, n in cleaned.items() if s != "LEDGER"} == {s: n for s, n in parts.items() if n}
     assert len({(r.report, r.dataset, r.source, r.item) for r in rows}) == len(rows)
+
+
+def test_hidden_reversals_need_a_later_contradicting_row(spark):
+    # Payments made up for the test.
+    day = lambda n: datetime(2024, 5, n)
+    rows = [
+        ("MTN", "a", "f1", 1, "SUCCESS", day(1)), ("MTN", "a", "f2", 1, "FAILED", day(2)), ("MTN", "a", "f3", 1, "REVERSED", day(3)),
+        ("MTN", "b", "f1", 2, "FAILED", day(1)), ("MTN", "b", "f2", 2, "SUCCESS", day(2)),
+        ("LEDGER", "a", "l", 1, "SUCCESS", day(1)), ("LEDGER", "a", "l", 2, None, day(2)), ("LEDGER", "c", "l", 3, "SUCCESS", day(1)),
+        ("LEDGER", "c", "l", 4, "PENDING", day(4)), ("LEDGER", None, "l", 5, "FAILED", day(5)),
+    ]
+    rows = spark.createDataFrame(rows, "source string, dedup_key string, file_name string, row_no bigint, status string, txn_ts timestamp_ntz")
+    fates = spark.createDataFrame([("MTN", "a", 5, "reconciled"), ("LEDGER", "a", 5, "reconciled")], "source string, dedup_key string, amount int, outcome string")
+    found = audit.hidden_reversals(audit.contradicted_payments(rows), fates).collect()
+    assert {tuple(r) for r in found} == {
+        ("MTN", "a", 5, "reconciled", day(1), day(3), "REVERSED", "f3", 1), ("LEDGER", "c", None, None, day(1), day(4), "PENDING", "l", 4),
+    }
