@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from decimal import Decimal
 
-from paymatch.operators import clean, match
+from paymatch.operators import clean, match, results
 from tests.test_match import LEDGER_SCHEMA, STATEMENT_SCHEMA, T
 
 
@@ -45,3 +46,10 @@ def test_dedup_plan_aggregates_before_the_shuffle(spark):
     text = plan_text(clean.clean_ledger_rows(rows))
     assert "partial_max" in text
     assert "SinglePartition" not in text
+
+
+def test_mapped_and_non_success_rows_are_made_distinct_together(spark):
+    ledger, stmts = tables(spark, ["MTN", "DD"])
+    outcomes = spark.createDataFrame(match.outcome_table(stmts, ledger).collect(), match.outcome_table(stmts, ledger).schema)
+    text = plan_text(results.union_ledger_mapped(outcomes))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
