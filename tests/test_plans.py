@@ -9,6 +9,7 @@ import re
 from decimal import Decimal
 
 from paymatch.operators import clean, match, results
+from paymatch.session import apply_recommended_conf
 from tests.test_match import LEDGER_SCHEMA, STATEMENT_SCHEMA, T
 
 
@@ -53,3 +54,13 @@ def test_mapped_and_non_success_rows_are_made_distinct_together(spark):
     outcomes = spark.createDataFrame(match.outcome_table(stmts, ledger).collect(), match.outcome_table(stmts, ledger).schema)
     text = plan_text(results.union_ledger_mapped(outcomes))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_jobs_avoid_methods_too_long_to_be_compiled(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    own = spark.newSession()
+    apply_recommended_conf(own)
+    assert own.conf.get(limit) == "8000"
+    own.conf.set(limit, "9000")
+    apply_recommended_conf(own)
+    assert own.conf.get(limit) == "9000"
