@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from paymatch.plans import audit_jobs, incremental_jobs, withdraw_jobs
+from paymatch.plans import audit_jobs, incremental_jobs, reconcile_jobs, withdraw_jobs
 from paymatch.session import shared_dir
 
 
@@ -27,6 +27,7 @@ def stages_written(spark, job, folder: str) -> set[str]:
         (audit_jobs.restate_year_end, {"outcomes"}),
         (audit_jobs.suggest_exception_matches, {"ledger_rows"}),
         (withdraw_jobs.withdraw_statement_files, {"outcomes", "ledger_rows", "clean_ledger", "statement_rows"}),
+        (reconcile_jobs.reconcile_with_composite_key, {"second_pass_outcomes"}),
     ],
 )
 def test_no_stage_is_written_in_vain(spark, sf_small, job, unneeded):
